@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logframe.functions import parsing
-from logframe.sources.schemas import STRUCTURED_COLUMNS
 
 
 def structured_columns(text) -> list:
@@ -70,5 +69,3 @@ def with_time_parts(df: DataFrame, ts_col: str = "log_timestamp") -> DataFrame:
         }
     )
 
-
-STRUCTURED = STRUCTURED_COLUMNS
