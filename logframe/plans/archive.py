@@ -111,3 +111,52 @@ def validate_structured_table(spark: SparkSession, tables_dir: str) -> DataFrame
     """Rows of the archive breaking each of its six rules (always six rows)."""
     files = table(spark, tables_dir, "log_files", ["file_id"])
     return validate_structured(checked_archive(spark, tables_dir), files)
+
+
+# Reference SQL (DuckDB dialect) over the archive registered as the view
+# log_archive: each constant states what the job of the same name returns.
+COUNT_ENTRIES_SQL = "SELECT COUNT(*) AS entries FROM log_archive"
+COUNT_BY_LEVEL_SQL = "SELECT log_level, COUNT(*) AS entries FROM log_archive GROUP BY log_level"
+COUNT_BY_YEAR_SQL = "SELECT log_year, COUNT(*) AS entries FROM log_archive GROUP BY log_year"
+COUNT_BY_MONTH_SQL = "SELECT log_month, COUNT(*) AS entries FROM log_archive GROUP BY log_month"
+COUNT_BY_DAY_SQL = "SELECT log_day, COUNT(*) AS entries FROM log_archive GROUP BY log_day"
+COUNT_BY_HOUR_SQL = "SELECT log_hour, COUNT(*) AS entries FROM log_archive GROUP BY log_hour"
+AVG_ENTRY_LENGTH_SQL = "SELECT CAST(AVG(log_length) AS DOUBLE) AS avg_length FROM log_archive"
+AVG_MESSAGE_LENGTH_SQL = "SELECT CAST(AVG(log_message_length) AS DOUBLE) AS avg_length FROM log_archive"
+SUMMARY_REPORT_SQL = """
+SELECT 'Total number of log entries' AS ANALYSIS, CAST(COUNT(*) AS DOUBLE) AS VALUE FROM log_archive
+UNION
+SELECT 'Total number of ' || log_level || ' log entries', COUNT(*) FROM log_archive GROUP BY log_level
+UNION
+SELECT 'Total number of log entries in ' || CAST(log_year AS VARCHAR), COUNT(*) FROM log_archive GROUP BY log_year
+UNION
+SELECT 'Total number of log entries on ' || CAST(log_month AS VARCHAR) || ' month of the year', COUNT(*)
+FROM log_archive GROUP BY log_month
+UNION
+SELECT 'Total number of log entries on ' || CAST(log_day AS VARCHAR) || ' day of the month', COUNT(*)
+FROM log_archive GROUP BY log_day
+UNION
+SELECT 'Total number of log entries on ' || CAST(log_hour AS VARCHAR) || ' hour of the day', COUNT(*)
+FROM log_archive GROUP BY log_hour
+UNION
+SELECT 'Average log entry length', AVG(log_length) FROM log_archive
+UNION
+SELECT 'Average log message length', AVG(log_message_length) FROM log_archive
+"""
+LEVEL_CALENDAR_ROLLUP_SQL = """
+SELECT log_year, log_month, log_level,
+       CAST(3 - GROUPING(log_year) - GROUPING(log_month) - GROUPING(log_level) AS INTEGER) AS depth,
+       COUNT(*) AS entries
+FROM log_archive
+GROUP BY ROLLUP (log_year, log_month, log_level)
+"""
+MESSAGE_LENGTH_HISTOGRAM_SQL = """
+SELECT CAST(16 * FLOOR(log_message_length / 16) AS INTEGER) AS bucket_start, COUNT(*) AS entries
+FROM log_archive GROUP BY 1
+"""
+LONGEST_MESSAGES_SQL = """
+SELECT file_id, line_no, log_message_length, log_message
+FROM (SELECT DISTINCT file_id, line_no, log_message_length, log_message FROM log_archive)
+ORDER BY log_message_length DESC NULLS LAST, file_id, line_no
+LIMIT 10
+"""

@@ -111,3 +111,23 @@ def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = table(spark, tables_dir, "log_archive", ["file_id", "line_no", "log_message"]).distinct()
     return an.message_key_values(entries)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their own names.
+FILE_LINE_GAPS_SQL = """
+SELECT file_id, COUNT(DISTINCT line_no) AS distinct_lines, MAX(line_no) AS max_line,
+       MAX(line_no) - COUNT(DISTINCT line_no) AS missing
+FROM log_lines GROUP BY file_id
+HAVING MAX(line_no) - COUNT(DISTINCT line_no) > 0
+"""
+MANIFEST_RECONCILIATION_SQL = """
+WITH seen AS (SELECT file_id FROM log_lines UNION SELECT file_id FROM log_archive)
+SELECT file_id, 'no_lines' AS status FROM log_files
+WHERE file_id NOT IN (SELECT file_id FROM seen WHERE file_id IS NOT NULL)
+UNION ALL
+SELECT file_id, 'unknown_file' FROM seen
+WHERE file_id IS NOT NULL AND file_id NOT IN (SELECT file_id FROM log_files)
+UNION ALL
+SELECT file_id, 'unknown_host' FROM log_files WHERE host_id NOT IN (SELECT host_id FROM hosts)
+"""

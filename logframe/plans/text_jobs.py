@@ -119,3 +119,40 @@ def document_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Exact copies are cleaned once; grouping by text also spreads the
     # documents over many tasks before the text work.
     return words.word_counts(docs, lexicon, stops, text_col="text").orderBy(F.desc("count"), "word")
+
+
+# Reference SQL (DuckDB dialect) for the word counts: the same cleaning rules
+# written with string functions and lists instead of Spark's array functions.
+# Sentence ends are marked with a line feed first, since DuckDB's regular
+# expressions have no look-behind.
+_CLEAN_TOKENS_CTE = """
+WITH lex AS (
+  SELECT lower(trim(form, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS form, min(lower(lemma)) AS lemma
+  FROM lexicon WHERE form IS NOT NULL AND lemma IS NOT NULL GROUP BY 1
+), stops AS (
+  SELECT DISTINCT lower(trim(word, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS word
+  FROM stop_words WHERE word IS NOT NULL
+), sentences AS (
+  SELECT unnest(regexp_split_to_array(
+           regexp_replace(log_message, '([.!?])[ \\t\\n\\x0B\\f\\r]', '\\1' || chr(10), 'g'),
+           '\\r\\n|\\n|\\r')) AS s
+  FROM log_archive WHERE log_message IS NOT NULL
+), chunks AS (
+  SELECT trim(unnest(regexp_split_to_array(s, '[ \\t\\n\\x0B\\f\\r]+')), '.,;:!?*()"''-') AS c FROM sentences
+), pieces AS (
+  SELECT {pieces} FROM chunks WHERE c <> ''
+), normalized AS (
+  SELECT lower(regexp_replace(p, '[^\\p{{L}}]', '', 'g')) AS t FROM pieces
+), lemmas AS (
+  SELECT coalesce(lex.lemma, n.t) AS word FROM normalized n LEFT JOIN lex ON n.t = lex.form WHERE n.t <> ''
+)
+"""
+WORD_COUNTS_SQL = _CLEAN_TOKENS_CTE.format(pieces="unnest(regexp_split_to_array(c, '[#=_/@.]')) AS p") + """
+SELECT word, COUNT(*) AS count FROM lemmas WHERE word NOT IN (SELECT word FROM stops) GROUP BY word
+"""
+WORD_COUNTS_DROP_MODE_SQL = _CLEAN_TOKENS_CTE.format(pieces="c AS p") .replace(
+    "FROM chunks WHERE c <> ''", "FROM chunks WHERE c <> '' AND NOT regexp_matches(c, '[#=_/@.]')"
+) + """
+SELECT word, COUNT(*) AS count FROM lemmas WHERE word NOT IN (SELECT word FROM stops) GROUP BY word
+"""
+TOP_WORDS_SQL = WORD_COUNTS_SQL.rstrip() + " ORDER BY count DESC, word LIMIT 20\n"
