@@ -76,10 +76,11 @@ def summary_report(logs: DataFrame) -> DataFrame:
 
     Total, per level, per year, month, day and hour, and the two average
     lengths. The table is scanned once: a pre-aggregate by (level, year,
-    month, day, hour) feeds both the per-dimension counts and the totals,
-    and Spark reuses its shuffle for both branches. A NULL group value gives a
-    NULL label, as string concatenation with NULL does; equal rows appear
-    once. Empty input yields the total 0 and two NULL averages.
+    month, day, hour) is exploded into one row per dimension, plus a "total"
+    dimension, and aggregated once more. A generated zero row keeps the total
+    present on empty input (total 0, averages NULL). A NULL group value gives
+    a NULL label, as string concatenation with NULL does; equal rows appear
+    once.
     """
     cube = _calendar_cube(logs)
     labels = [
@@ -89,36 +90,33 @@ def summary_report(logs: DataFrame) -> DataFrame:
         ("day", F.col("log_day").cast("string"), "Total number of log entries on ", " day of the month"),
         ("hour", F.col("log_hour").cast("string"), "Total number of log entries on ", " hour of the day"),
     ]
-    per_dim = cube.select(
-        F.col("n"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(d).alias("dim"), F.concat(F.lit(pre), v, F.lit(post)).alias("label"))
-                    for d, v, pre, post in labels
-                ]
-            )
-        ).alias("g"),
+    dims = [F.struct(F.lit(d).alias("dim"), F.concat(F.lit(pre), v, F.lit(post)).alias("label")) for d, v, pre, post in labels]
+    dims.append(F.struct(F.lit("total").alias("dim"), F.lit("Total number of log entries").alias("label")))
+    measures = ["n", "sum_len", "cnt_len", "sum_msg", "cnt_msg"]
+    per_dim = cube.select(*measures, F.explode(F.array(*dims)).alias("g")).select("g.dim", "g.label", *measures)
+    zero = cube.sparkSession.range(1).select(
+        F.lit("total").alias("dim"),
+        F.lit("Total number of log entries").alias("label"),
+        F.lit(0).cast("long").alias("n"),
+        F.lit(None).cast("long").alias("sum_len"),
+        F.lit(0).cast("long").alias("cnt_len"),
+        F.lit(None).cast("long").alias("sum_msg"),
+        F.lit(0).cast("long").alias("cnt_msg"),
     )
     # (dim, label) identifies a group: labels differ between dimensions, and
     # within one dimension the NULL group is the one NULL label.
-    grouped = per_dim.groupBy(F.col("g.dim").alias("dim"), F.col("g.label").alias("ANALYSIS")).agg(
-        F.sum("n").cast("double").alias("VALUE")
-    ).select("ANALYSIS", "VALUE")
-    totals = cube.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("double").alias("total"),
-        (F.sum("sum_len") / F.sum("cnt_len")).cast("double").alias("avg_len"),
-        (F.sum("sum_msg") / F.sum("cnt_msg")).cast("double").alias("avg_msg"),
-    ).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("Total number of log entries").alias("ANALYSIS"), F.col("total").alias("VALUE")),
-                F.struct(F.lit("Average log entry length").alias("ANALYSIS"), F.col("avg_len").alias("VALUE")),
-                F.struct(F.lit("Average log message length").alias("ANALYSIS"), F.col("avg_msg").alias("VALUE")),
-            )
-        )
-    )
-    return grouped.unionByName(totals).distinct()
+    grouped = per_dim.unionByName(zero).groupBy("dim", "label").agg(*[F.sum(m).alias(m) for m in measures])
+    avg_len = (F.col("sum_len") / F.col("cnt_len")).cast("double")
+    avg_msg = (F.col("sum_msg") / F.col("cnt_msg")).cast("double")
+    rows = F.when(
+        F.col("dim") == "total",
+        F.array(
+            F.struct(F.col("label").alias("ANALYSIS"), F.col("n").cast("double").alias("VALUE")),
+            F.struct(F.lit("Average log entry length").alias("ANALYSIS"), avg_len.alias("VALUE")),
+            F.struct(F.lit("Average log message length").alias("ANALYSIS"), avg_msg.alias("VALUE")),
+        ),
+    ).otherwise(F.array(F.struct(F.col("label").alias("ANALYSIS"), F.col("n").cast("double").alias("VALUE"))))
+    return grouped.select(F.inline(rows)).distinct()
 
 
 def level_calendar_rollup(logs: DataFrame) -> DataFrame:
