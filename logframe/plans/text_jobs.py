@@ -124,7 +124,9 @@ def document_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the word counts: the same cleaning rules
 # written with string functions and lists instead of Spark's array functions.
 # Sentence ends are marked with a line feed first, since DuckDB's regular
-# expressions have no look-behind.
+# expressions have no look-behind. DuckDB lowercases with the simple case
+# mapping, so the two full-mapping differences (dotted capital I, final
+# sigma) are applied by hand.
 _CLEAN_TOKENS_CTE = """
 WITH lex AS (
   SELECT lower(trim(form, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS form, min(lower(lemma)) AS lemma
@@ -142,7 +144,9 @@ WITH lex AS (
 ), pieces AS (
   SELECT {pieces} FROM chunks WHERE c <> ''
 ), normalized AS (
-  SELECT lower(regexp_replace(p, '[^\\p{{L}}]', '', 'g')) AS t FROM pieces
+  SELECT lower(replace(regexp_replace(regexp_replace(p, '[^\\p{{L}}]', '', 'g'), '(\\p{{L}})Σ$', '\\1ς'),
+                       'İ', 'i' || chr(775))) AS t
+  FROM pieces
 ), lemmas AS (
   SELECT coalesce(lex.lemma, n.t) AS word FROM normalized n LEFT JOIN lex ON n.t = lex.form WHERE n.t <> ''
 )
