@@ -78,38 +78,52 @@ def late_arrivals_by_day(lines: DataFrame, late_after_seconds: int = DAY_SECONDS
     return agg.withColumn("late_share", F.col("late_lines") / F.col("lines"))
 
 
-def exact_percentiles(df: DataFrame, group: str, value: str, quantiles: dict) -> DataFrame:
+def exact_percentiles(df: DataFrame, group: str, value: str, quantiles: dict, accuracy: int = 1000) -> DataFrame:
     """Nearest-rank percentiles per group: for each ``name: q`` the smallest
     value with at least ``q`` of the group's values at or below it.
 
-    No group is sorted whole. Values are first counted per whole-unit bucket
-    (a map-side combined aggregate); a running sum over each group's small
-    histogram finds the bucket holding the target rank; only the rows of
-    those buckets are ranked. Groups with a NULL key are kept.
+    No group is sorted whole, however large. A quantile sketch (rank error at
+    most n / ``accuracy``) first brackets each target rank k = ceil(q n)
+    between two values; the rows below the bracket are counted (a map-side
+    combined aggregate) and only the rows inside it, about 4 n / ``accuracy``
+    of the group, are ranked to find the exact value. Groups with a NULL key
+    are kept.
     """
-
-    def same(a, b):
-        return F.col(a).eqNullSafe(F.col(b))
-
-    d = df.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
-    d = d.where(F.col("_v").isNotNull()).withColumn("_bk", F.floor("_v"))
-    sizes = d.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-    hist = d.groupBy("_g", "_bk").agg(F.count(F.lit(1)).alias("_c"))
-    hist = hist.withColumn("_cum", F.sum("_c").over(Window.partitionBy("_g").orderBy("_bk")))
-    targets = sizes.select(
+    names = list(quantiles)
+    slack = 2.0 / accuracy
+    probes = []
+    for n in names:
+        q = quantiles[n]
+        probes += [max(q - slack, 0.0), min(q + slack, 1.0)]
+    d = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    sketch = d.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_p"))
+    bounds = sketch.select(
         "_g",
         F.explode(
-            F.array(*[F.struct(F.lit(name).alias("_q"), F.greatest(F.ceil(F.lit(q) * F.col("_n")), F.lit(1)).alias("_k")) for name, q in quantiles.items()])
-        ).alias("_t"),
-    ).select("_g", "_t._q", "_t._k")
-    hit = hist.alias("h").join(targets.alias("t"), same("h._g", "t._g")).where(
-        (F.col("h._cum") - F.col("h._c") < F.col("t._k")) & (F.col("t._k") <= F.col("h._cum"))
-    ).select(F.col("h._g").alias("_g"), F.col("h._bk").alias("_bk"), "_q", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_r"))
-    rows = d.alias("d").join(hit.alias("x"), same("d._g", "x._g") & (F.col("d._bk") == F.col("x._bk")))
-    rows = rows.select(F.col("x._g").alias("_g"), "_q", "_r", F.col("d._v").alias("_v"), F.col("d._bk").alias("_bk"))
-    ranked = rows.withColumn("_rn", F.row_number().over(Window.partitionBy("_g", "_q", "_bk").orderBy("_v")))
-    picked = ranked.where(F.col("_rn") == F.col("_r")).groupBy("_g").pivot("_q", list(quantiles)).agg(F.first("_v"))
-    return picked.withColumnRenamed("_g", group)
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(n).alias("_q"),
+                        F.greatest(F.ceil(F.lit(quantiles[n]) * F.col("_n")), F.lit(1)).alias("_k"),
+                        F.col("_p")[2 * i].alias("_lo"),
+                        F.col("_p")[2 * i + 1].alias("_hi"),
+                    )
+                    for i, n in enumerate(names)
+                ]
+            )
+        ).alias("_b"),
+    ).select("_g", "_b.*")
+    bounds = bounds.withColumnRenamed("_g", "_bg")
+    joined = d.join(bounded_broadcast(bounds), F.col("_g").eqNullSafe(F.col("_bg"))).select("_g", "_q", "_k", "_lo", "_hi", "_v")
+    below = joined.groupBy(F.col("_g").alias("_wg"), F.col("_q").alias("_wq")).agg(
+        F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below")
+    )
+    band = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    ranked = band.withColumn("_rn", F.row_number().over(Window.partitionBy("_g", "_q").orderBy("_v")))
+    picked = ranked.join(below, F.col("_g").eqNullSafe(F.col("_wg")) & (F.col("_q") == F.col("_wq"))).where(
+        F.col("_rn") == F.col("_k") - F.col("_below")
+    ).select("_g", "_q", "_v")
+    return picked.groupBy("_g").pivot("_q", names).agg(F.first("_v")).withColumnRenamed("_g", group)
 
 
 def ingest_lag_by_host(lines: DataFrame) -> DataFrame:
