@@ -20,3 +20,15 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small
+
+
+def spread(df: DataFrame, *cols) -> DataFrame:
+    """Hash partition ``df`` by ``cols`` into the session's shuffle partition
+    count, given explicitly.
+
+    Text scoring does much work per byte. Adaptive execution sizes shuffles
+    by bytes and would merge a small-in-bytes token table into a task or
+    two; an explicit count keeps the work spread over every core.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *[F.col(c) if isinstance(c, str) else c for c in cols])

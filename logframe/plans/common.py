@@ -8,8 +8,15 @@ from logframe.sources.tables import read_table
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC: log times, calendar parts and days are UTC."""
+    """Session settings the jobs rely on.
+
+    - UTC session time zone: log times, calendar parts and days are UTC.
+    - Joins whose sides are already hash partitioned on some of the join
+      keys keep that partitioning: the key-phrase steps partition tokens by
+      message once and join on (message, term) without shuffling again.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     return spark
 
 

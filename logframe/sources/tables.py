@@ -69,3 +69,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return f"{base.rstrip('/')}/logframe/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read
+    it back, cutting its lineage.
+
+    Used where a result feeds several later steps: they all read the written
+    table instead of recomputing it, and a lost executor costs a re-read, not
+    a recomputation from the sources.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
