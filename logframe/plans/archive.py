@@ -113,7 +113,7 @@ def validate_structured_table(spark: SparkSession, tables_dir: str) -> DataFrame
     return validate_structured(checked_archive(spark, tables_dir), files)
 
 
-# Reference SQL (DuckDB dialect) over the archive registered as the view
+# Expected-result SQL (DuckDB dialect) over the archive registered as the view
 # log_archive: each constant states what the job of the same name returns.
 COUNT_ENTRIES_SQL = "SELECT COUNT(*) AS entries FROM log_archive"
 COUNT_BY_LEVEL_SQL = "SELECT log_level, COUNT(*) AS entries FROM log_archive GROUP BY log_level"

@@ -113,7 +113,7 @@ def message_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.message_key_values(entries)
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under
 # their own names.
 FILE_LINE_GAPS_SQL = """
 SELECT file_id, COUNT(DISTINCT line_no) AS distinct_lines, MAX(line_no) AS max_line,

@@ -121,7 +121,7 @@ def document_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_counts(docs, lexicon, stops, text_col="text").orderBy(F.desc("count"), "word")
 
 
-# Reference SQL (DuckDB dialect) for the word counts: the same cleaning rules
+# Expected-result SQL (DuckDB dialect) for the word counts: the same cleaning rules
 # written with string functions and lists instead of Spark's array functions.
 # Sentence ends are marked with a line feed first, since DuckDB's regular
 # expressions have no look-behind. DuckDB lowercases with the simple case

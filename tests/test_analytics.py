@@ -2,7 +2,6 @@ import datetime as dt
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from logframe.operators import analytics as an
 

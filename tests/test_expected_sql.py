@@ -1,4 +1,4 @@
-"""Jobs compared with the reference SQL kept beside them, run by DuckDB on
+"""Jobs compared with the expected-result SQL kept beside them, run by DuckDB on
 the same tables at the middle scale."""
 
 import math
@@ -50,7 +50,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, duck, name, job, sql):
+def test_matches_expected_sql(spark, data_dir, duck, name, job, sql):
     got = _rows(job(spark, f"{data_dir}/sf0.01").collect())
     want = _rows(duck.execute(sql).fetchall())
     assert got == want
