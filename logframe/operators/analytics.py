@@ -113,8 +113,11 @@ def exact_percentiles(df: DataFrame, group: str, value: str, quantiles: dict, ac
             )
         ).alias("_b"),
     ).select("_g", "_b.*")
+    # One bounds row per group and quantile: small, but derived from all the
+    # rows, so adaptive execution decides on broadcasting it from its measured
+    # size instead of an extra counting pass.
     bounds = bounds.withColumnRenamed("_g", "_bg")
-    joined = d.join(bounded_broadcast(bounds), F.col("_g").eqNullSafe(F.col("_bg"))).select("_g", "_q", "_k", "_lo", "_hi", "_v")
+    joined = d.join(bounds, F.col("_g").eqNullSafe(F.col("_bg"))).select("_g", "_q", "_k", "_lo", "_hi", "_v")
     below = joined.groupBy(F.col("_g").alias("_wg"), F.col("_q").alias("_wq")).agg(
         F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below")
     )

@@ -19,6 +19,7 @@ from logframe.operators.deliveries import first_copies
 from logframe.operators.joins import bounded_broadcast
 from logframe.operators.structure import structured_columns
 from logframe.sources.schemas import INGESTED
+from logframe.sources.tables import materialize
 
 
 def structure_distinct_lines(lines: DataFrame, keep_received: bool = True, keep_host: bool = False) -> DataFrame:
@@ -110,10 +111,14 @@ class IncrementalLoader:
         pending = lines.select("file_id").distinct().join(loaded, "file_id", "left_anti")
         if max_files is not None:
             pending = pending.orderBy("file_id").limit(max_files)
-        if pending.limit(1).count() == 0:
-            return None
         ordinal = len(self.committed_batches())
         batch = f"b{ordinal:08d}-{uuid.uuid4().hex[:12]}"
+        # The pending file ids are written once, so the emptiness check, the
+        # size check of the broadcast and the load all read that small list
+        # instead of scanning the lines again.
+        pending = materialize(pending, f"pending-{batch}")
+        if pending.limit(1).count() == 0:
+            return None
         batch_lines = lines.join(bounded_broadcast(pending), "file_id", "left_semi")
         rows = structure_distinct_lines(batch_lines)
         path = f"{self.data_path}/batch={batch}"
