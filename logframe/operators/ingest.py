@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from logframe.operators.deliveries import first_copies
 from logframe.operators.joins import bounded_broadcast
@@ -56,17 +56,11 @@ def write_checked(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return written
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None):
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-LEDGER_SCHEMA = "batch STRING, file_id BIGINT, rows BIGINT"
+LEDGER_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType()), T.StructField("rows", T.LongType()), T.StructField("batch", T.StringType())]
+)
+DATA_SCHEMA = T.StructType(INGESTED.fields + [T.StructField("batch", T.StringType())])
+VERSIONS_SCHEMA = T.StructType([T.StructField("version", T.StringType())])
 
 
 class IncrementalLoader:
@@ -82,6 +76,10 @@ class IncrementalLoader:
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target.rstrip("/")
+        # Appending nothing creates the folders, so later reads with the
+        # declared schema always find a (possibly empty) table.
+        spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").partitionBy("batch").parquet(self.ledger_path)
+        spark.createDataFrame([], DATA_SCHEMA).write.mode("append").partitionBy("batch").parquet(self.data_path)
 
     @property
     def data_path(self) -> str:
@@ -92,10 +90,7 @@ class IncrementalLoader:
         return f"{self.target}/ledger"
 
     def ledger(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.ledger_path)
-        if df is None:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return df.select("batch", "file_id", "rows")
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
     def committed_batches(self) -> list[str]:
         # one short row per load, never per line
@@ -127,7 +122,7 @@ class IncrementalLoader:
         # list a file whose rows are missing.
         written = self.spark.read.schema(INGESTED).parquet(path)
         ledger_rows = written.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-        ledger_rows.select(F.lit(batch).alias("batch"), "file_id", "rows").write.mode("append").partitionBy(
+        ledger_rows.select("file_id", "rows", F.lit(batch).alias("batch")).write.mode("append").partitionBy(
             "batch"
         ).parquet(self.ledger_path)
         return batch
@@ -144,9 +139,7 @@ class IncrementalLoader:
     def table(self) -> DataFrame:
         """The committed rows: batches without a ledger entry are invisible."""
         batches = self.committed_batches()
-        data = _read_or_none(self.spark, self.data_path)
-        if data is None or not batches:
-            return self.spark.createDataFrame([], INGESTED)
+        data = self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path)
         return data.where(F.col("batch").isin(batches)).select(*INGESTED.fieldNames())
 
 
@@ -173,10 +166,11 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target.rstrip("/")
+        spark.createDataFrame([], VERSIONS_SCHEMA).write.mode("append").parquet(f"{self.target}/_versions")
 
     def versions(self) -> list[str]:
-        df = _read_or_none(self.spark, f"{self.target}/_versions")
-        return [] if df is None else sorted(r.version for r in df.select("version").collect())
+        df = self.spark.read.schema(VERSIONS_SCHEMA).parquet(f"{self.target}/_versions")
+        return sorted(r.version for r in df.collect())
 
     def replace(self, df: DataFrame) -> str:
         ordinal = len(self.versions())
