@@ -131,3 +131,48 @@ WHERE file_id IS NOT NULL AND file_id NOT IN (SELECT file_id FROM log_files)
 UNION ALL
 SELECT file_id, 'unknown_host' FROM log_files WHERE host_id NOT IN (SELECT host_id FROM hosts)
 """
+
+# The distinct lines in DuckDB: per (file_id, line_no) the earliest copy, then
+# the smallest text with NULL first (arg_min_null, since arg_min skips a NULL
+# text); a final carriage return removed; the level is the first word between
+# "] " and ":", the message follows ": ".
+_DISTINCT_LINES_CTE = """
+WITH chosen AS (
+  SELECT file_id, line_no,
+         arg_min_null(text, struct_pack(r := received_at, t := text IS NOT NULL, x := text)) AS text
+  FROM log_lines GROUP BY file_id, line_no
+), lines AS (
+  SELECT file_id, line_no,
+         regexp_extract(t, '\\] ([A-Za-z0-9_]+):', 1) AS log_level,
+         CASE WHEN t IS NULL THEN NULL WHEN strpos(t, ': ') > 0 THEN substr(t, strpos(t, ': ') + 2) ELSE '' END AS log_message
+  FROM (SELECT file_id, line_no, CASE WHEN suffix(text, chr(13)) THEN left(text, length(text) - 1) ELSE text END AS t FROM chosen)
+)
+"""
+LEVEL_COUNTS_BY_HOST_SQL = _DISTINCT_LINES_CTE + """
+SELECT f.host_id, h.host_name, l.log_level, COUNT(*) AS entries
+FROM lines l LEFT JOIN log_files f USING (file_id) LEFT JOIN hosts h ON f.host_id = h.host_id
+GROUP BY f.host_id, h.host_name, l.log_level
+"""
+ERROR_RATE_BY_SERVICE_SQL = _DISTINCT_LINES_CTE + """
+SELECT h.service, COUNT(*) AS entries,
+       SUM(CASE WHEN upper(l.log_level) IN ('ERROR', 'CRITICAL', 'FATAL') THEN 1 ELSE 0 END) AS errors,
+       SUM(CASE WHEN upper(l.log_level) IN ('ERROR', 'CRITICAL', 'FATAL') THEN 1 ELSE 0 END) / COUNT(*) AS error_rate
+FROM lines l LEFT JOIN log_files f USING (file_id) LEFT JOIN hosts h ON f.host_id = h.host_id
+GROUP BY h.service
+"""
+TOP_ERROR_MESSAGES_SQL = _DISTINCT_LINES_CTE + """
+SELECT log_message, COUNT(*) AS entries FROM lines
+WHERE upper(log_level) IN ('ERROR', 'CRITICAL', 'FATAL')
+GROUP BY log_message ORDER BY entries DESC, log_message LIMIT 20
+"""
+LEVEL_TRANSITION_COUNTS_SQL = _DISTINCT_LINES_CTE + """
+, pairs AS (
+  SELECT lag(log_level) OVER (PARTITION BY file_id ORDER BY line_no) AS from_level,
+         log_level AS to_level,
+         lag(line_no) OVER (PARTITION BY file_id ORDER BY line_no) AS prev_line
+  FROM lines
+)
+SELECT from_level, to_level, COUNT(*) AS transitions,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY from_level) AS share
+FROM pairs WHERE prev_line IS NOT NULL GROUP BY from_level, to_level
+"""

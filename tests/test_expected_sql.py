@@ -24,6 +24,10 @@ CASES = [
     ("message_length_histogram", archive.message_length_histogram, archive.MESSAGE_LENGTH_HISTOGRAM_SQL),
     ("longest_messages", archive.longest_messages, archive.LONGEST_MESSAGES_SQL),
     ("file_line_gaps", operations.file_line_gaps, operations.FILE_LINE_GAPS_SQL),
+    ("level_counts_by_host", operations.level_counts_by_host, operations.LEVEL_COUNTS_BY_HOST_SQL),
+    ("error_rate_by_service", operations.error_rate_by_service, operations.ERROR_RATE_BY_SERVICE_SQL),
+    ("top_error_messages", operations.top_error_messages, operations.TOP_ERROR_MESSAGES_SQL),
+    ("level_transition_counts", operations.level_transition_counts, operations.LEVEL_TRANSITION_COUNTS_SQL),
     ("manifest_reconciliation", operations.manifest_reconciliation, operations.MANIFEST_RECONCILIATION_SQL),
     ("word_counts", text_jobs.word_counts, text_jobs.WORD_COUNTS_SQL),
     ("word_counts_drop_mode", text_jobs.word_counts_drop_mode, text_jobs.WORD_COUNTS_DROP_MODE_SQL),
