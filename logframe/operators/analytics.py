@@ -296,3 +296,38 @@ def message_key_values(entries: DataFrame) -> DataFrame:
     return entries.select(
         "file_id", "line_no", F.posexplode(masking.key_values("log_message")).alias("pair_idx", "kv")
     ).select("file_id", "line_no", F.col("pair_idx").cast("int"), "kv.key", "kv.value")
+
+
+def host_name_drift(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
+    """How the collector's host name of each line compares with the inventory
+    name of the line's host: ``exact``, ``case`` (differs only in case),
+    ``short`` (the first label of the inventory name), ``other``, or
+    ``missing`` (no collector name). Lines of unknown files or hosts have a
+    NULL inventory name and count as ``other`` unless the name is missing."""
+    joined = with_host(lines.select("file_id", "host"), files, hosts)
+    inv, got = F.col("host_name"), F.col("host")
+    match = (
+        F.when(got.isNull(), F.lit("missing"))
+        .when(got == inv, F.lit("exact"))
+        .when(F.lower(got) == F.lower(inv), F.lit("case"))
+        .when(F.lower(got) == F.lower(F.substring_index(inv, ".", 1)), F.lit("short"))
+        .otherwise(F.lit("other"))
+    )
+    return joined.groupBy("host_id", "host_name", F.col("host").alias("collector_host"), match.alias("match")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+
+
+def reshipped_files(raw_lines: DataFrame, archive: DataFrame) -> DataFrame:
+    """Files whose archived copy holds fewer distinct lines than were
+    collected for them, as when a file is shipped again after archiving."""
+    collected = raw_lines.select("file_id", "line_no").distinct().groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("collected_lines"), F.max("line_no").alias("collected_max_line")
+    )
+    archived = archive.select("file_id", "line_no").distinct().groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("archived_lines"), F.max("line_no").alias("archived_max_line")
+    )
+    both = archived.join(collected, "file_id")
+    return both.where(F.col("collected_lines") > F.col("archived_lines")).select(
+        "file_id", "archived_lines", "collected_lines", "archived_max_line", "collected_max_line"
+    )

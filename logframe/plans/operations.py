@@ -176,3 +176,15 @@ SELECT from_level, to_level, COUNT(*) AS transitions,
        COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY from_level) AS share
 FROM pairs WHERE prev_line IS NOT NULL GROUP BY from_level, to_level
 """
+
+
+def host_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collector host names against the inventory spelling, with line counts."""
+    return an.host_name_drift(distinct_lines(spark, tables_dir, keep_host=True), _files(spark, tables_dir), _hosts(spark, tables_dir))
+
+
+def reshipped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files archived with fewer lines than were collected for them."""
+    return an.reshipped_files(
+        table(spark, tables_dir, "log_lines", ["file_id", "line_no"]), table(spark, tables_dir, "log_archive", ["file_id", "line_no"])
+    )

@@ -98,3 +98,21 @@ def test_volume_anomalies_need_full_history(spark):
 def test_file_line_gaps(spark):
     df = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (1, 5), (2, 1), (2, 2)], "file_id BIGINT, line_no INT")
     assert [(r.file_id, r.distinct_lines, r.max_line, r.missing) for r in an.file_line_gaps(df).collect()] == [(1, 3, 5, 2)]
+
+
+def test_host_name_drift(spark):
+    # made-up host names for the test
+    lines = spark.createDataFrame(
+        [(1, 1, "web-1.east.corp"), (1, 2, "WEB-1.east.corp"), (1, 3, "web-1"), (1, 4, None), (1, 5, "db-9"), (2, 1, "x")],
+        "file_id BIGINT, line_no INT, host STRING",
+    )
+    files = spark.createDataFrame([(1, 5)], "file_id BIGINT, host_id BIGINT")
+    hosts = spark.createDataFrame([(5, "web-1.east.corp", "web")], "host_id BIGINT, host_name STRING, service STRING")
+    got = {(r.collector_host, r.match): r.lines for r in an.host_name_drift(lines, files, hosts).collect()}
+    assert got == {("web-1.east.corp", "exact"): 1, ("WEB-1.east.corp", "case"): 1, ("web-1", "short"): 1, (None, "missing"): 1, ("db-9", "other"): 1, ("x", "other"): 1}
+
+
+def test_reshipped_files(spark):
+    raw = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (1, 3), (2, 1)], "file_id BIGINT, line_no INT")
+    archive = spark.createDataFrame([(1, 1), (1, 1), (2, 1)], "file_id BIGINT, line_no INT")
+    assert [tuple(r) for r in an.reshipped_files(raw, archive).collect()] == [(1, 1, 3, 1, 3)]
