@@ -216,3 +216,27 @@ def in_date_range(rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
     day = F.to_date("log_timestamp")
     return rows.where((day >= F.lit(first_day).cast("date")) & (day <= F.lit(last_day).cast("date")))
 
+
+def months_of_range(first_day: str, last_day: str) -> list[tuple[int, int]]:
+    """The (year, month) pairs a date range touches, in order."""
+    y, m = int(first_day[:4]), int(first_day[5:7])
+    end = (int(last_day[:4]), int(last_day[5:7]))
+    months = []
+    while (y, m) <= end:
+        months.append((y, m))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return months
+
+
+def read_range(spark: SparkSession, path: str, first_day: str, last_day: str) -> DataFrame:
+    """The rows of a date range from a table written by :func:`write_partitioned`.
+
+    The year and month filter is on the partition columns, so only the
+    range's month folders are listed and read.
+    """
+    table = read_partitioned(spark, path)
+    months = F.lit(False)
+    for y, m in months_of_range(first_day, last_day):
+        months = months | ((F.col("log_year") == y) & (F.col("log_month") == m))
+    return in_date_range(table.where(months), first_day, last_day)
+

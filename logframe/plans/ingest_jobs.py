@@ -107,8 +107,7 @@ def backfill_date_range(
         ingest.write_partitioned(distinct_lines(spark, tables_dir), target)
     rows = ingest.in_date_range(distinct_lines(spark, tables_dir), first_day, last_day)
     ingest.write_partitioned(rows, target)
-    back = ingest.read_partitioned(spark, target)
-    return ingest.in_date_range(back, first_day, last_day)
+    return ingest.read_range(spark, target, first_day, last_day)
 
 
 def redact_personal_data(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

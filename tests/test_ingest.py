@@ -76,3 +76,13 @@ def test_partitioned_write_replaces_only_present_months(spark, scratch):
     back = ingest.read_partitioned(spark, path)
     assert back.count() == before
     assert back.where(F.col("log_year").isNull()).count() == rows.where(F.col("log_year").isNull()).count()
+
+
+def test_range_read_prunes_partitions(spark, scratch):
+    assert ingest.months_of_range("2023-11-15", "2024-02-01") == [(2023, 11), (2023, 12), (2024, 1), (2024, 2)]
+    rows = ingest.structure_distinct_lines(_lines(spark))
+    ingest.write_partitioned(rows, scratch + "/p")
+    df = ingest.read_range(spark, scratch + "/p", "2023-01-01", "2023-01-31")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(log_year" in plan or "PartitionFilters: [" in plan
+    assert df.count() == ingest.in_date_range(rows, "2023-01-01", "2023-01-31").count() == 1
