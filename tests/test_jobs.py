@@ -35,3 +35,16 @@ def test_validation_rules(spark):
     files = spark.createDataFrame([(1,)], "file_id BIGINT")
     got = {r.rule: r.violations for r in validate_structured(logs, files).collect()}
     assert got == {"null_key": 1, "duplicate_key": 2, "unknown_file": 2, "time_parts": 2, "message_length": 1, "length_order": 2}
+
+
+def test_word_counts_sum_to_token_count(spark, data_dir):
+    d = f"{data_dir}/sf0.001"
+    tokens = text_jobs.clean_tokens(spark, d).count()
+    counts = text_jobs.word_counts(spark, d)
+    assert counts.agg(F.sum("count")).first()[0] == tokens
+    by_level = text_jobs.word_counts_by_level(spark, d).groupBy("word").agg(F.sum("count").alias("c"))
+    assert by_level.join(counts, "word").where(F.col("c") != F.col("count")).count() == 0
+    freq = text_jobs.word_document_frequency(spark, d)
+    assert freq.join(counts, "word").where(F.col("entries") > F.col("count")).count() == 0
+    drop = text_jobs.word_counts_drop_mode(spark, d).withColumnRenamed("count", "dropped")
+    assert drop.join(counts, "word", "left").where(F.col("count").isNull() | (F.col("dropped") > F.col("count"))).count() == 0
