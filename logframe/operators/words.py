@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logframe.operators import text as tt
+from logframe.operators.joins import spread
 
 
 def message_weights(df: DataFrame, text_col: str = "log_message", dims=()) -> DataFrame:
@@ -79,10 +80,11 @@ def bigram_counts(df: DataFrame, lexicon, stop_words, text_col: str = "log_messa
     """``(bigram, count)``: each token and the next surviving token of its
     sentence, joined by a space; repeated rows count again."""
     toks = weighted_tokens(message_weights(df, text_col), lexicon, stop_words, text_col, message_key=True)
-    toks = toks.repartition("msg_key")
     w = Window.partitionBy("msg_key", "sentence_idx").orderBy("token_idx")
-    pairs = toks.select("weight", F.concat_ws(" ", "token", F.lead("token").over(w)).alias("bigram"), F.lead("token").over(w).isNotNull().alias("has_next"))
-    return pairs.where("has_next").groupBy("bigram").agg(F.sum("weight").cast("long").alias("count"))
+    nxt = F.lead("token").over(w)
+    pairs = spread(toks, "msg_key").select("weight", "token", nxt.alias("next"))
+    bigrams = pairs.where(F.col("next").isNotNull()).select("weight", F.concat_ws(" ", "token", "next").alias("bigram"))
+    return bigrams.groupBy("bigram").agg(F.sum("weight").cast("long").alias("count"))
 
 
 def word_cooccurrence(df: DataFrame, lexicon, stop_words, text_col: str = "log_message") -> DataFrame:
