@@ -114,3 +114,24 @@ def test_error_bursts(spark, odd):
                 expected.add((h, run[0], run[-1], len(run)))
             run = [t]
     assert {tuple(r) for r in operations.error_bursts(spark, d).collect()} == expected
+
+
+def test_volume_anomalies(spark, odd):
+    d, lines, host_of = odd
+    daily = defaultdict(lambda: defaultdict(int))
+    for r in lines:
+        if r.log_timestamp is not None and r.file_id in host_of:
+            daily[host_of[r.file_id]][r.log_timestamp.date()] += 1
+    expected = set()
+    for h, counts in daily.items():
+        first, last = min(counts), max(counts)
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        series = [counts.get(day, 0) for day in days]
+        for i in range(28, len(series)):
+            past = series[i - 28:i]
+            mean = sum(past) / 28
+            sd = math.sqrt(sum((x - mean) ** 2 for x in past) / 28)
+            if series[i] > mean + 3 * sd and series[i] >= 10:
+                expected.add((h, days[i], series[i]))
+    got = {(r.host_id, r.day, r.lines) for r in operations.volume_anomalies(spark, d).collect()}
+    assert got == expected and expected
