@@ -331,3 +331,17 @@ def reshipped_files(raw_lines: DataFrame, archive: DataFrame) -> DataFrame:
     return both.where(F.col("collected_lines") > F.col("archived_lines")).select(
         "file_id", "archived_lines", "collected_lines", "archived_max_line", "collected_max_line"
     )
+
+
+def lines_outside_host_service(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Lines logged while their host was not in service: before the host's
+    ``added_at`` or after its ``retired_at``; a sign of misattributed or
+    replayed logs. One row per host with the counts of each kind."""
+    timed = lines.where(F.col("log_timestamp").isNotNull()).select("file_id", "log_timestamp")
+    joined = with_host(timed, files, hosts, host_cols=("host_name", "added_at", "retired_at")).where(F.col("added_at").isNotNull())
+    before = (F.col("log_timestamp") < F.col("added_at")).cast("long")
+    after = F.coalesce(F.col("log_timestamp") > F.col("retired_at"), F.lit(False)).cast("long")
+    per_host = joined.groupBy("host_id", "host_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(before).alias("before_added"), F.sum(after).alias("after_retired")
+    )
+    return per_host.where((F.col("before_added") > 0) | (F.col("after_retired") > 0))

@@ -188,3 +188,9 @@ def reshipped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.reshipped_files(
         table(spark, tables_dir, "log_lines", ["file_id", "line_no"]), table(spark, tables_dir, "log_archive", ["file_id", "line_no"])
     )
+
+
+def lines_outside_host_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, lines logged before it was added or after it was retired."""
+    hosts = table(spark, tables_dir, "hosts", ["host_id", "host_name", "added_at", "retired_at"])
+    return an.lines_outside_host_service(distinct_lines(spark, tables_dir), _files(spark, tables_dir), hosts)

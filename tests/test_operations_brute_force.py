@@ -135,3 +135,21 @@ def test_volume_anomalies(spark, odd):
                 expected.add((h, days[i], series[i]))
     got = {(r.host_id, r.day, r.lines) for r in operations.volume_anomalies(spark, d).collect()}
     assert got == expected and expected
+
+
+def test_lines_outside_host_service(spark, odd):
+    d, lines, host_of = odd
+    inventory = {r.host_id: r for r in table(spark, d, "hosts").collect()}
+    counts = defaultdict(lambda: [0, 0, 0])
+    for r in lines:
+        h = host_of.get(r.file_id)
+        if r.log_timestamp is None or h not in inventory:
+            continue
+        inv = inventory[h]
+        c = counts[(h, inv.host_name)]
+        c[0] += 1
+        c[1] += r.log_timestamp < inv.added_at
+        c[2] += inv.retired_at is not None and r.log_timestamp > inv.retired_at
+    expected = {k: tuple(v) for k, v in counts.items() if v[1] or v[2]}
+    got = {(r.host_id, r.host_name): (r.lines, r.before_added, r.after_retired) for r in operations.lines_outside_host_service(spark, d).collect()}
+    assert got == expected
