@@ -14,30 +14,33 @@ KEY = ["file_id", "line_no"]
 
 def copy_order(received_at="received_at", text="text", host="host"):
     """Sort key of a copy: earliest arrival, then smallest text with NULL
-    first, then smallest host (NULL last).
+    first, then (when ``host`` is given) smallest host with NULL last.
 
     Packed in one struct so that ``min`` picks the whole winning copy. ``min``
     of a struct is a partial aggregate, so copies are merged inside each map
     task before the shuffle: a key delivered a billion times costs one row
     per task, not one hot reducer.
     """
-    return F.struct(
+    fields = [
         F.col(received_at).alias("received_at"),
         F.col(text).isNotNull().alias("has_text"),
         F.col(text).alias("text"),
-        F.col(host).isNull().alias("no_host"),
-        F.col(host).alias("host"),
-    )
+    ]
+    if host is not None:
+        fields += [F.col(host).isNull().alias("no_host"), F.col(host).alias("host")]
+    return F.struct(*fields)
 
 
-def first_copies(lines: DataFrame) -> DataFrame:
+def first_copies(lines: DataFrame, keep_host: bool = True) -> DataFrame:
     """One row per ``(file_id, line_no)``: the earliest-received copy.
 
     Ties on ``received_at`` go to the smallest text (NULL first), then to the
-    smallest host. Returns ``file_id, line_no, host, received_at, text``.
+    smallest host. Returns ``file_id, line_no, host, received_at, text``;
+    without ``keep_host`` the host is neither read nor returned.
     """
-    best = lines.groupBy(*KEY).agg(F.min(copy_order()).alias("c"))
-    return best.select(*KEY, "c.host", "c.received_at", "c.text")
+    order = copy_order(host="host" if keep_host else None)
+    best = lines.groupBy(*KEY).agg(F.min(order).alias("c"))
+    return best.select(*KEY, *(["c.host"] if keep_host else []), "c.received_at", "c.text")
 
 
 def duplicate_deliveries(lines: DataFrame) -> DataFrame:

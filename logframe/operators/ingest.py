@@ -25,7 +25,7 @@ from logframe.sources.tables import materialize
 def structure_distinct_lines(lines: DataFrame, keep_received: bool = True, keep_host: bool = False) -> DataFrame:
     """One structured row per distinct ``(file_id, line_no)``: the chosen copy
     (earliest received, then smallest text with NULL first)."""
-    chosen = first_copies(lines)
+    chosen = first_copies(lines, keep_host=keep_host)
     extra = (["received_at"] if keep_received else []) + (["host"] if keep_host else [])
     return chosen.select("file_id", "line_no", *extra, *structured_columns(F.col("text")))
 

@@ -60,7 +60,7 @@ def out_of_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_continuation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    chosen = first_copies(table(spark, tables_dir, "log_lines"))
+    chosen = first_copies(table(spark, tables_dir, "log_lines"), keep_host=False)
     lines = chosen.select(
         "file_id", "line_no", parsing.strip_final_cr(F.col("text")).alias("text"), *structured_columns(F.col("text"))
     )
