@@ -41,3 +41,36 @@ def test_cooccurrence_and_document_frequency(spark, entries):
     assert got == dict(pairs)
     freq = {r.word: r.entries for r in text_jobs.word_document_frequency(spark, d).collect()}
     assert freq == dict(docs)
+
+
+def test_keywords_by_level_and_counts(spark, data_dir):
+    import hashlib
+
+    from pyspark.sql import functions as F
+
+    from logframe.operators import keyphrases as kp
+    from logframe.plans import keyword_jobs
+    from logframe.plans.common import table
+
+    d = f"{data_dir}/odd"
+    arch = table(spark, d, "log_archive", ["log_level", "log_message"])
+    per_msg = {}
+    lex, stops = table(spark, d, "lexicon"), table(spark, d, "stop_words")
+    for r in kp.message_keywords(arch, lex, stops).collect():
+        per_msg.setdefault(bytes(r.msg_key), []).append(r.keyword)
+    by_level, overall = {}, Counter()
+    for r in arch.collect():
+        if r.log_message is None:
+            continue
+        for kw in per_msg.get(hashlib.sha256(r.log_message.encode("utf-8")).digest(), []):
+            by_level.setdefault(r.log_level, Counter())[kw] += 1
+            overall[kw] += 1
+    expected = set()
+    for level, counts in by_level.items():
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        expected |= {(level, kw, n, i + 1) for i, (kw, n) in enumerate(ranked)}
+    got = {tuple(r) for r in keyword_jobs.keywords_by_level(spark, d).collect()}
+    assert got == expected
+    counts = keyword_jobs.keyword_counts(spark, d).collect()
+    assert {r.keyword: r.entries for r in counts} == dict(overall)
+    assert [(-r.entries, r.keyword) for r in counts] == sorted((-r.entries, r.keyword) for r in counts)
