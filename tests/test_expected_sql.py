@@ -1,5 +1,6 @@
 """Jobs compared with the expected-result SQL kept beside them, run by DuckDB on
-the same tables at the middle scale."""
+the same tables: the middle scale and the small table set with nulls, repeated
+rows and repeated keys."""
 
 import math
 
@@ -45,16 +46,18 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
     con = duckdb.connect()
+    path = f"{data_dir}/{request.param}"
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{t}.parquet')")
-    return con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
+    return path, con
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_expected_sql(spark, data_dir, duck, name, job, sql):
-    got = _rows(job(spark, f"{data_dir}/sf0.01").collect())
+def test_matches_expected_sql(spark, folder, name, job, sql):
+    path, duck = folder
+    got = _rows(job(spark, path).collect())
     want = _rows(duck.execute(sql).fetchall())
     assert got == want
