@@ -41,8 +41,9 @@ def run(argv=None) -> None:
     p.add_argument("structured")
     p.add_argument("out")
     p.add_argument("--sql", help="file with SQL over the view structured_logs")
+    helps = {"count-words": "word frequencies, most frequent first, as CSV", "keywords": "key phrases of every message as CSV"}
     for name in ("count-words", "keywords"):
-        p = sub.add_parser(name)
+        p = sub.add_parser(name, help=helps[name])
         p.add_argument("structured")
         p.add_argument("out")
         p.add_argument("--lexicon", required=True, help="Parquet table (form, lemma)")
