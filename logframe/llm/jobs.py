@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logframe.llm import bpe, decontaminate, language, lines, sharding, simhash, toxicity
+from logframe.llm import bpe, decontaminate, language, lines, neighbours, personal_data, sharding, simhash, token_files, toxicity
 from logframe.llm.common import documents, held_out
+from logframe.sources.tables import work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +73,32 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language.language(language.train(docs), F.col("text"))
     named = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("found"))
     return named.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors by inner product for every twentieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each kind of personal data in each document, and where all of it stands."""
+    found = personal_data.personal_data(documents(spark, tables_dir).select("doc_id", "text"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("rule_spans", lambda s: s["kind"] == number)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(joined("rule_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents to token id files, read them back, and say where each document lies."""
+    path = work_dir(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(documents(spark, tables_dir), path, tokenizer, end_id=2)
+    read = token_files.read_token_files(spark, path)
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -23,14 +23,14 @@ from logframe.llm.common import remainder_of_four
 
 UNDETERMINED = "und"
 #: Labelled documents of each language the classifiers are fitted on, on average at most.
-DOCUMENTS_PER_LANGUAGE = 800
+DOCUMENTS_PER_LANGUAGE = 400
 #: Hash buckets of the n-grams of one to three characters.
 BUCKETS = 1 << 12
 #: Up to so many languages get every possible division into two sets as a bit.
 EXHAUSTIVE = 6
 #: A text is ambiguous if the best language is not this much likelier than the second.
 AMBIGUOUS_MARGIN = 0.2
-STEPS = 300
+STEPS = 150
 #: Characters counted at once, which bounds memory for very long texts.
 CHARACTERS_AT_ONCE = 1 << 20
 
