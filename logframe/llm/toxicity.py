@@ -32,7 +32,7 @@ THRESHOLD = 0.3
 SENTENCE_THRESHOLD = 0.3
 EPOCHS = 400
 #: Words whose weights a task remembers.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 100_000
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
