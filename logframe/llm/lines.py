@@ -40,8 +40,11 @@ def normalise_line(line: str) -> str:
 
 
 def line_fingerprints(lines: list[str]) -> np.ndarray:
-    """64-bit SimHash of each non-empty normalised line over its words."""
-    words = [line.split() for line in lines]
+    """64-bit SimHash of each non-empty normalised line over its distinct words.
+
+    Counted with repeats, one frequent word could decide every bit of a line.
+    """
+    words = [set(line.split()) for line in lines]
     hashes = np.fromiter((xxhash.xxh64_intdigest(w) for line in words for w in line), np.uint64)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     starts = np.cumsum(lengths) - lengths
