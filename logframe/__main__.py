@@ -2,14 +2,15 @@
 
     python -m logframe structure  RAW_GLOB STRUCTURED_DIR
     python -m logframe summarize  STRUCTURED_DIR REPORT_DIR [--sql FILE]
-    python -m logframe count-words STRUCTURED_DIR REPORT_DIR --lexicon PARQUET --stop-words PARQUET [--drop]
-    python -m logframe keywords   STRUCTURED_DIR REPORT_DIR --lexicon PARQUET --stop-words PARQUET
+    python -m logframe count-words STRUCTURED_DIR REPORT_DIR [--lexicon PARQUET] [--stop-words PARQUET] [--drop]
+    python -m logframe keywords   STRUCTURED_DIR REPORT_DIR [--lexicon PARQUET] [--stop-words PARQUET]
 
 ``structure`` turns raw ``[timestamp] level: message`` text files into the
 structured Parquet table; ``summarize`` writes the labelled summary report
 (or the result of the SQL in ``--sql`` over the view ``structured_logs``);
 ``count-words`` writes word frequencies, most frequent first; ``keywords``
-writes the key phrases of every message. Reports are CSV with a header. The
+writes the key phrases of every message. Without a lexicon words keep their
+form; without a stop-word table Spark ML's English stop words are dropped. Reports are CSV with a header. The
 same module runs under ``spark-submit``.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,12 @@ from logframe.sources.schemas import LEXICON, STOP_WORDS
 
 
 def _word_lists(spark, args):
-    return spark.read.schema(LEXICON).parquet(args.lexicon), spark.read.schema(STOP_WORDS).parquet(args.stop_words)
+    """The given word lists, or an empty lexicon and Spark ML's English stop words."""
+    lexicon = spark.read.schema(LEXICON).parquet(args.lexicon) if args.lexicon else spark.createDataFrame([], LEXICON)
+    if args.stop_words:
+        return lexicon, spark.read.schema(STOP_WORDS).parquet(args.stop_words)
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    return lexicon, spark.createDataFrame([(word, "en") for word in english], STOP_WORDS)
 
 
 def run(argv=None) -> None:
@@ -46,8 +53,8 @@ def run(argv=None) -> None:
         p = sub.add_parser(name, help=helps[name])
         p.add_argument("structured")
         p.add_argument("out")
-        p.add_argument("--lexicon", required=True, help="Parquet table (form, lemma)")
-        p.add_argument("--stop-words", required=True, help="Parquet table (word, lang)")
+        p.add_argument("--lexicon", help="Parquet table (form, lemma)")
+        p.add_argument("--stop-words", help="Parquet table (word, lang)")
         if name == "count-words":
             p.add_argument("--drop", action="store_true", help="discard tokens holding # = _ / @ . instead of splitting them")
     args = parser.parse_args(argv)
@@ -57,7 +64,7 @@ def run(argv=None) -> None:
         raw = files.read_raw_logs(spark, args.raw)
         tables.write_structured_logs(structure.structure_logs(raw), args.out)
     elif args.command == "summarize":
-        logs = spark.read.parquet(args.structured)
+        logs = tables.read_structured_logs(spark, args.structured)
         if args.sql:
             sql = " ".join(r.value for r in spark.read.text(args.sql, wholetext=True).collect())
             reports.write_report(run_sql(logs, sql), args.out)
@@ -65,12 +72,12 @@ def run(argv=None) -> None:
             reports.write_report(summary.summary_report(logs), args.out)
     elif args.command == "count-words":
         lexicon, stops = _word_lists(spark, args)
-        msgs = spark.read.parquet(args.structured).select("log_message")
+        msgs = tables.read_structured_logs(spark, args.structured, ["log_message"])
         counts = words.word_counts(msgs, lexicon, stops, on_separator="drop" if args.drop else "split")
         reports.write_report(counts.orderBy(F.desc("count"), "word"), args.out)
     else:
         lexicon, stops = _word_lists(spark, args)
-        msgs = spark.read.parquet(args.structured).select("log_message")
+        msgs = tables.read_structured_logs(spark, args.structured, ["log_message"])
         reports.write_report(keyphrases.keyword_report(msgs, lexicon, stops), args.out)
 
 

@@ -63,7 +63,7 @@ def extract_message(text) -> Column:
     """Everything after the first ``': '`` of the line; ``''`` if none."""
     t = _col(text)
     pos = F.instr(t, ": ")
-    return F.when(t.isNull(), F.lit(None)).when(pos > 0, t.substr(pos + 2, F.lit(1 << 30))).otherwise(F.lit(""))
+    return F.when(t.isNull(), F.lit(None)).when(pos > 0, t.substr(pos + 2, F.length(t))).otherwise(F.lit(""))
 
 
 def is_error_class(level) -> Column:

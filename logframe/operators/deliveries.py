@@ -50,12 +50,12 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
-        F.count_distinct(F.coalesce(F.col("text"), F.lit(""))).alias("_texts"),
+        (F.min("text") == F.max("text")).alias("_one_text"),
         F.max(F.col("text").isNull().cast("int")).alias("_any_null"),
         F.min(F.col("text").isNull().cast("int")).alias("_all_null"),
     )
-    # same_text: every copy NULL, or no copy NULL and one distinct text
-    same = (F.col("_all_null") == 1) | ((F.col("_any_null") == 0) & (F.col("_texts") == 1))
+    # same_text: every copy NULL, or no copy NULL and the smallest text also the largest
+    same = (F.col("_all_null") == 1) | ((F.col("_any_null") == 0) & F.col("_one_text"))
     return agg.where(F.col("copies") > 1).select(
         *KEY, "copies", "first_received", "last_received", same.alias("same_text")
     )

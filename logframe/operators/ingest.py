@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,10 +137,16 @@ class IncrementalLoader:
             batches.append(b)
 
     def table(self) -> DataFrame:
-        """The committed rows: batches without a ledger entry are invisible."""
+        """The committed rows: those of files that the ledger lists for their batch.
+
+        A stop while a ledger is written can leave a part of it. The files it
+        misses stay invisible here and are loaded again into a later batch.
+        """
         batches = self.committed_batches()
         data = self.spark.read.schema(DATA_SCHEMA).parquet(self.data_path)
-        return data.where(F.col("batch").isin(batches)).select(*INGESTED.fieldNames())
+        listed = self.ledger().select("batch", "file_id").distinct()
+        rows = data.where(F.col("batch").isin(batches)).join(listed, ["batch", "file_id"], "left_semi")
+        return rows.select(*INGESTED.fieldNames())
 
 
 def merge_by_key(archive: DataFrame, updates: DataFrame, key=("file_id", "line_no")) -> DataFrame:
@@ -193,10 +199,13 @@ def write_partitioned(rows: DataFrame, path: str) -> int:
     """Write rows partitioned by ``log_year`` and ``log_month``, replacing only
     the partitions present in ``rows`` (dynamic partition overwrite).
 
-    NULL years or months land in Spark's default partition for NULL.
+    NULL years or months land in Spark's default partition for NULL. Rows are
+    range partitioned first, so a month is written by few tasks, however many
+    there are, and a large month by several.
     """
+    order = ("log_year", "log_month", "file_id", "line_no")
     return write_checked(
-        rows,
+        rows.repartitionByRange(*order),
         path,
         mode="overwrite",
         partition_by=["log_year", "log_month"],
@@ -213,8 +222,19 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
 
 def in_date_range(rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Rows whose ``log_timestamp`` falls on a UTC date in the range."""
-    day = F.to_date("log_timestamp")
-    return rows.where((day >= F.lit(first_day).cast("date")) & (day <= F.lit(last_day).cast("date")))
+    return rows.where(_is_in_range(first_day, last_day))
+
+
+def _is_in_range(first_day: str, last_day: str) -> Column:
+    return F.to_date("log_timestamp").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+
+
+def _in_months(rows: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+    """Rows of the given (year, month) pairs; filters on the partition columns alone."""
+    wanted = F.lit(False)
+    for y, m in months:
+        wanted = wanted | ((F.col("log_year") == y) & (F.col("log_month") == m))
+    return rows.where(wanted)
 
 
 def months_of_range(first_day: str, last_day: str) -> list[tuple[int, int]]:
@@ -228,15 +248,34 @@ def months_of_range(first_day: str, last_day: str) -> list[tuple[int, int]]:
     return months
 
 
+def replace_date_range(rows: DataFrame, path: str, first_day: str, last_day: str) -> None:
+    """Make ``rows`` the only ones in a date range of a partitioned table.
+
+    Rows of other dates stay, also those in months that the range covers in
+    part. The new months are first written elsewhere in full, so a stop leaves
+    the table's rows outside the range readable and a rerun gives the same
+    table. A month that ends up without rows is emptied.
+    """
+    spark = rows.sparkSession
+    months = months_of_range(first_day, last_day)
+    stored = _in_months(read_partitioned(spark, path), months)
+    inside = F.coalesce(_is_in_range(first_day, last_day), F.lit(False))
+    fresh = in_date_range(rows, first_day, last_day).select(*INGESTED.fieldNames())
+    staged = materialize(stored.where(~inside).unionByName(fresh), "date-range")
+    there = {tuple(r) for r in stored.select("log_year", "log_month").distinct().collect()}
+    write_partitioned(staged, path)
+    filled = {tuple(r) for r in staged.select("log_year", "log_month").distinct().collect()}
+    for year, month in sorted(there - filled):
+        emptied = staged.limit(0).drop("log_year", "log_month")
+        emptied.write.mode("overwrite").parquet(f"{path}/log_year={year}/log_month={month}")
+
+
 def read_range(spark: SparkSession, path: str, first_day: str, last_day: str) -> DataFrame:
     """The rows of a date range from a table written by :func:`write_partitioned`.
 
     The year and month filter is on the partition columns, so only the
     range's month folders are listed and read.
     """
-    table = read_partitioned(spark, path)
-    months = F.lit(False)
-    for y, m in months_of_range(first_day, last_day):
-        months = months | ((F.col("log_year") == y) & (F.col("log_month") == m))
-    return in_date_range(table.where(months), first_day, last_day)
+    stored = _in_months(read_partitioned(spark, path), months_of_range(first_day, last_day))
+    return in_date_range(stored, first_day, last_day)
 

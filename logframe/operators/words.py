@@ -90,24 +90,13 @@ def bigram_counts(df: DataFrame, lexicon, stop_words, text_col: str = "log_messa
 def word_cooccurrence(df: DataFrame, lexicon, stop_words, text_col: str = "log_message") -> DataFrame:
     """``(word_a, word_b, entries)``: distinct entries holding both words.
 
-    Pairs are formed inside each message's own word set, so the work per
-    message is bounded by its length, then summed with map-side combining.
+    Each word of a message is paired with the later words of its sorted word
+    set, one word a row, so no row holds all pairs of a long message.
     """
     weighted = entry_weights(df, text_col)
     toks = weighted_tokens(weighted, lexicon, stop_words, text_col, message_key=True)
     sets = toks.groupBy("msg_key", "weight").agg(F.array_sort(F.collect_set("token")).alias("words"))
-    pairs = sets.select(
-        "weight",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "words",
-                    lambda a, i: F.transform(
-                        F.slice("words", i + 2, F.greatest(F.size("words") - i - 1, F.lit(0))),
-                        lambda b: F.struct(a.alias("word_a"), b.alias("word_b")),
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
-    return pairs.groupBy("p.word_a", "p.word_b").agg(F.sum("weight").cast("long").alias("entries"))
+    first = sets.select("weight", "words", F.posexplode("words").alias("at", "word_a"))
+    later = F.slice("words", F.col("at") + 2, F.size("words"))
+    pairs = first.select("weight", "word_a", F.explode(later).alias("word_b"))
+    return pairs.groupBy("word_a", "word_b").agg(F.sum("weight").cast("long").alias("entries"))

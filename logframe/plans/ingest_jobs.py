@@ -97,7 +97,8 @@ def backfill_date_range(
     last_day: str = BACKFILL_LAST_DAY,
 ) -> DataFrame:
     """Re-structure the lines logged in ``[first_day, last_day]`` and replace
-    just those months in the partitioned table; rerunning gives the same table.
+    just the rows of those dates in the partitioned table; rerunning gives the
+    same table.
 
     Without ``target`` a partitioned table is first built in a fresh folder.
     Returns the range's rows as read back from the table.
@@ -105,8 +106,7 @@ def backfill_date_range(
     if target is None:
         target = work_dir(spark, "backfill_date_range")
         ingest.write_partitioned(distinct_lines(spark, tables_dir), target)
-    rows = ingest.in_date_range(distinct_lines(spark, tables_dir), first_day, last_day)
-    ingest.write_partitioned(rows, target)
+    ingest.replace_date_range(distinct_lines(spark, tables_dir), target, first_day, last_day)
     return ingest.read_range(spark, target, first_day, last_day)
 
 

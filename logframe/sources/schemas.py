@@ -1,7 +1,7 @@
 """Declared schemas of every table the library reads or writes.
 
-Readers apply these instead of trusting Parquet footers, so a table written
-with a drifting layout fails loudly at read time rather than deep inside a job.
+Readers compare them with what is stored, so a table whose columns were
+renamed or retyped fails when it is read rather than deep inside a job.
 """
 
 from __future__ import annotations
@@ -61,6 +61,9 @@ KEY_FIELDS = [
     T.StructField("line_no", T.IntegerType()),
 ]
 
+# The table the structuring command writes.
+STRUCTURED = T.StructType(STRUCTURED_FIELDS)
+
 # The structured archive: line keys plus the eleven structured columns.
 LOG_ARCHIVE = T.StructType(KEY_FIELDS + STRUCTURED_FIELDS)
 

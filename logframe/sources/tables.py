@@ -15,36 +15,34 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(df: DataFrame, expected: T.StructType, name: str = "table") -> DataFrame:
-    """Fail unless ``df`` has exactly the declared column names and types."""
-    got = [(f.name, f.dataType) for f in df.schema.fields]
-    want = [(f.name, f.dataType) for f in expected.fields]
-    if got != want:
-        raise SchemaMismatch(f"{name}: expected {want}, found {got}")
+    """Fail unless ``df`` has every declared column with its type; more columns may follow."""
+    got = {f.name: f.dataType for f in df.schema.fields}
+    wrong = {f.name: (f.dataType, got.get(f.name)) for f in expected.fields if got.get(f.name) != f.dataType}
+    if wrong:
+        raise SchemaMismatch(f"{name}: declared and stored types differ: {wrong}")
     return df
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns=None) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema.
 
-    The declared schema is handed to the reader, and the footer schema is
-    compared with it, so renamed or retyped columns are reported up front.
+    The stored schema is compared with the declared one, so renamed or retyped
+    columns raise :class:`SchemaMismatch` up front.
     ``columns`` narrows the projection so only those columns are scanned.
     """
     expected = schemas.TABLES[name]
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    df = spark.read.schema(expected).parquet(path)
-    if columns is not None:
-        df = df.select(*columns)
-    return df
+    df = check_schema(spark.read.parquet(path), expected, path)
+    return df.select(*(columns if columns is not None else expected.fieldNames()))
 
 
 def read_structured_logs(spark: SparkSession, path: str, columns=None) -> DataFrame:
     """Read a structured log table written by :func:`write_structured_logs`.
 
-    The table is checked against the declared archive layout; ``columns``
-    prunes the scan (for example to ``["log_message"]`` for text jobs).
+    The eleven structured columns are checked; line keys may stand beside them.
+    ``columns`` prunes the scan (for example to ``["log_message"]``).
     """
-    df = check_schema(spark.read.parquet(path), schemas.LOG_ARCHIVE, path)
+    df = check_schema(spark.read.parquet(path), schemas.STRUCTURED, path)
     return df.select(*columns) if columns is not None else df
 
 

@@ -2,7 +2,11 @@ import csv
 import glob
 import os
 
+import pytest
+
 from logframe.__main__ import run
+from logframe.sources.schemas import HOSTS
+from logframe.sources.tables import SchemaMismatch, read_table
 
 
 def _csv_rows(folder):
@@ -31,3 +35,12 @@ def test_four_commands(spark, scratch):
     words = [(r["word"], int(r["count"])) for r in _csv_rows(f"{scratch}/words")]
     assert words == [("disk", 4), ("write", 4), ("fail", 2), ("retry", 2)]
     assert len(_csv_rows(f"{scratch}/keywords")) == 10
+    run(["count-words", f"{scratch}/structured", f"{scratch}/plain"])
+    assert ("disk", "4") in [(r["word"], r["count"]) for r in _csv_rows(f"{scratch}/plain")]
+
+
+def test_a_renamed_column_is_reported(spark, scratch):
+    hosts = spark.createDataFrame([], HOSTS).withColumnRenamed("service", "svc")
+    hosts.write.parquet(f"{scratch}/hosts.parquet")
+    with pytest.raises(SchemaMismatch, match="service"):
+        read_table(spark, scratch, "hosts")

@@ -84,5 +84,42 @@ def test_range_read_prunes_partitions(spark, scratch):
     ingest.write_partitioned(rows, scratch + "/p")
     df = ingest.read_range(spark, scratch + "/p", "2023-01-01", "2023-01-31")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(log_year" in plan or "PartitionFilters: [" in plan
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "log_year" in filters and "log_month" in filters
     assert df.count() == ingest.in_date_range(rows, "2023-01-01", "2023-01-31").count() == 1
+
+
+def _day_rows(spark, days):
+    rows = [(i, 1, "h", T0, f"[{day} 00:00:00] INFO: line {i}") for i, day in enumerate(days)]
+    return ingest.structure_distinct_lines(spark.createDataFrame(rows, LOG_LINES))
+
+
+def _days(df):
+    return sorted(str(r.log_timestamp.date()) for r in df.where("log_timestamp is not null").collect())
+
+
+def test_replacing_a_date_range_keeps_all_other_rows(spark, scratch):
+    path = scratch + "/p"
+    ingest.write_partitioned(_day_rows(spark, ["2023-01-05", "2023-01-20", "2023-02-03", "2023-03-09"]), path)
+    for _ in range(2):  # a rerun changes nothing
+        ingest.replace_date_range(_day_rows(spark, ["2023-01-20", "2023-01-20", "2023-03-09"]), path, "2023-01-20", "2023-01-20")
+        assert _days(ingest.read_partitioned(spark, path)) == ["2023-01-05", "2023-01-20", "2023-01-20", "2023-02-03", "2023-03-09"]
+
+
+def test_replacing_a_date_range_empties_months_without_source_rows(spark, scratch):
+    path = scratch + "/p"
+    ingest.write_partitioned(_day_rows(spark, ["2023-01-05", "2023-02-03", "2023-03-09"]), path)
+    ingest.replace_date_range(_day_rows(spark, ["2023-03-10"]), path, "2023-02-01", "2023-03-31")
+    assert _days(ingest.read_partitioned(spark, path)) == ["2023-01-05", "2023-03-10"]
+
+
+def test_a_partly_written_ledger_loses_and_doubles_nothing(spark, scratch):
+    lines = _lines(spark)
+    loader = ingest.IncrementalLoader(spark, scratch + "/t")
+    # Rows of three files, of which the ledger of the stopped load lists one.
+    rows = ingest.structure_distinct_lines(lines)
+    rows.write.parquet(scratch + "/t/data/batch=b00000000-stopped")
+    spark.createDataFrame([(1, 2)], "file_id long, rows long").write.parquet(scratch + "/t/ledger/batch=b00000000-stopped")
+    assert {r.file_id for r in loader.table().collect()} == {1}
+    loader.load_all(lines)
+    assert sorted(map(str, loader.table().collect())) == sorted(map(str, rows.collect()))

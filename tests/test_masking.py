@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from logframe.functions import masking
@@ -24,3 +26,12 @@ def test_key_values(spark):
     df = spark.createDataFrame([(1, 1, "a=1, b.c=x;y=2 9z=3 -k=4 e= end=z q=w=v")], "file_id BIGINT, line_no INT, log_message STRING")
     got = [(r.pair_idx, r.key, r.value) for r in an.message_key_values(df).orderBy("pair_idx").collect()]
     assert got == [(0, "a", "1"), (1, "b.c", "x"), (2, "y", "2"), (3, "e", ""), (4, "end", "z"), (5, "q", "w=v")]
+
+
+def test_redacting_long_runs_takes_linear_time(spark):
+    texts = ["a1" * 40_000, "x@one.example_y@two.example", "a@b", "a@bob.c", "mail a.b+c@x-y.example."]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    started = time.monotonic()
+    got = [r[0] for r in df.orderBy("i").select(masking.redact("t")).collect()]
+    assert time.monotonic() - started < 20  # a quadratic pattern takes minutes
+    assert got == ["a1" * 40_000, "<email><email>", "a@b", "<email>.c", "mail <email>."]
