@@ -20,10 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from logframe.llm.common import text_slices
+from logframe.llm.common import short_batches, text_slices
 
 #: The split pattern of byte-level vocabularies: contractions, then words,
 #: numbers and signs with one space before them, then white space.
@@ -223,6 +223,7 @@ def encode_and_decode(text: Column, tokenizer: str) -> Column:
     format. The whole text is encoded, without tokens added around it; a null
     text counts as an empty one.
     """
+    short_batches(SparkSession.active())
     with open(tokenizer, encoding="utf-8") as file:
         shared = SparkContext.getOrCreate().broadcast(file.read())
 

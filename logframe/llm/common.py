@@ -52,3 +52,8 @@ def text_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
         yield texts[start:end]
     if not len(texts):
         yield texts
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Hand Python workers fewer rows at a time, since whole texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")

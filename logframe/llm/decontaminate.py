@@ -19,10 +19,12 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from logframe.llm.common import short_batches
+
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 #: Items searched for in one pass over the documents; a larger benchmark takes several.
@@ -99,6 +101,7 @@ class BenchmarkIndex:
 
 
 def _find(index: BenchmarkIndex, text: Column) -> Column:
+    short_batches(SparkSession.active())
     shared = SparkContext.getOrCreate().broadcast(index)
 
     @pandas_udf(_MATCHES)

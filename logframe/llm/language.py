@@ -15,11 +15,11 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from logframe.llm.common import remainder_of_four
+from logframe.llm.common import remainder_of_four, short_batches
 
 UNDETERMINED = "und"
 #: Labelled documents of each language the classifiers are fitted on, on average at most.
@@ -137,6 +137,7 @@ def language(model: LanguageModel, text: Column) -> Column:
     The whole text is read. A null text, or one without a letter, is ``und``
     with score 0; so is every text if no language could be learned.
     """
+    short_batches(SparkSession.active())
     shared = SparkContext.getOrCreate().broadcast(model)
 
     @pandas_udf(_RESULT)

@@ -15,12 +15,13 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from logframe.llm.common import row_key, unused_name
+from logframe.llm.common import partitions, row_key, short_batches, unused_name
 from logframe.llm.components import connected_components
 from logframe.sources.tables import materialize
 
@@ -90,23 +91,44 @@ def _line_texts(min_words: int):
     return find
 
 
-def _blocks() -> list[tuple[int, int]]:
-    """Each choice of two blocks of the fingerprint: its number and its bit mask."""
+def _block_masks() -> list[int]:
+    """Bit masks of each choice of as many blocks as all close pairs agree on."""
     edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
     parts = [sum(1 << b for b in range(lo, hi)) for lo, hi in zip(edges, edges[1:], strict=False)]
-    kept = BLOCKS - MAX_BITS
-    masks = [sum(chosen) for chosen in combinations(parts, kept)]
-    return [(i, m - (1 << 64) if m >> 63 else m) for i, m in enumerate(masks)]
+    masks = map(sum, combinations(parts, BLOCKS - MAX_BITS))
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def _pairs_in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of lines in one bucket whose fingerprints are close.
+
+    Rows are sorted by bucket, then each is compared with the one d places
+    further on, for growing d, as long as that one is in the same bucket.
+    """
+    parts = [[column.to_numpy() for column in batch.columns] for batch in batches if batch.num_rows]
+    if not parts:
+        return
+    bucket, line, fp = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(bucket, kind="stable")
+    bucket, line, fp = bucket[order], line[order], fp[order]
+    left = np.searchsorted(bucket, bucket, side="right") - np.arange(len(bucket))
+    rows, apart = np.flatnonzero(left > 1), 1
+    while len(rows):
+        others = rows + apart
+        close = np.bitwise_count((fp[rows] ^ fp[others]).view(np.uint64)) <= MAX_BITS
+        if close.any():
+            a, b = line[rows[close]], line[others[close]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        apart += 1
+        rows = rows[left[rows] > apart]
 
 
 def close_fingerprints(lines: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of ``lines (line, fp)`` with fingerprints at most three bits apart."""
-    places = F.array(*[F.struct(F.lit(i).alias("blocks"), F.col("fp").bitwiseAND(F.lit(m)).alias("value")) for i, m in _blocks()])
-    placed = lines.select("line", "fp", F.explode(places).alias("place")).select("line", "fp", "place.*")
-    left, right = placed.alias("l"), placed.alias("r")
-    near = F.bit_count(F.col("l.fp").bitwiseXOR(F.col("r.fp"))) <= MAX_BITS
-    same = (F.col("l.blocks") == F.col("r.blocks")) & (F.col("l.value") == F.col("r.value"))
-    return left.join(right, same & near & (F.col("l.line") < F.col("r.line"))).select(F.col("l.line").alias("a"), F.col("r.line").alias("b")).distinct()
+    buckets = F.array(*[F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m))) for i, m in enumerate(_block_masks())])
+    placed = lines.select(F.explode(buckets).alias("bucket"), "line", "fp")
+    dealt = placed.repartition(partitions(lines.sparkSession), "bucket")
+    return dealt.mapInArrow(_pairs_in_buckets, "a long, b long").distinct()
 
 
 def _similar(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
@@ -126,6 +148,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_
     smallest id stays, at its first position; null ids come last. Lines of
     under ``min_words`` words take no part.
     """
+    short_batches(docs.sparkSession)
     order = F.coalesce("doc_id", F.lit(2**63 - 1))
     keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc"), order.alias("id_order"), "text")
     place = F.struct("id_order", "doc", "at")

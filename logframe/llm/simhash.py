@@ -12,11 +12,11 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from logframe.llm.common import row_key, unused_name
+from logframe.llm.common import row_key, short_batches, unused_name
 from logframe.llm.components import connected_components
 from logframe.sources.tables import materialize
 
@@ -68,6 +68,7 @@ def fingerprint(text: Column, words_in_shingle: int) -> Column:
     of ``words_in_shingle`` words with repeats; a shorter text is one shingle,
     and a null or blank one has fingerprint zero.
     """
+    short_batches(SparkSession.active())
 
     @pandas_udf("long")
     def of_batch(texts: pd.Series) -> pd.Series:

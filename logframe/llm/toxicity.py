@@ -16,11 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from logframe.llm.common import remainder_of_four
+from logframe.llm.common import remainder_of_four, short_batches
 
 #: Labelled documents the model is fitted on at most.
 MAX_TRAINING_DOCUMENTS = 8_000
@@ -153,6 +153,7 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
     The whole text is scored. Null and empty texts have no sentence and get the
     small score of a text without evidence.
     """
+    short_batches(SparkSession.active())
     shared = SparkContext.getOrCreate().broadcast(model)
 
     @pandas_udf(_RESULT)
