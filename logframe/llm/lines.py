@@ -28,6 +28,8 @@ from logframe.sources.tables import materialize
 MAX_BITS = 3
 BLOCKS = 5
 MIN_SIMILARITY = 0.8
+#: Edits up to which two lines are first compared.
+FEW_EDITS = 12
 #: Shorter lines (headings, list marks, blank lines) are common by chance and always stay.
 MIN_WORDS = 4
 
@@ -137,7 +139,10 @@ def _similar(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataF
     longest = F.greatest(F.length("x"), F.length("y"))
     edits = F.floor(longest * F.lit(1 - min_similarity) + 1e-9).cast("int")
     both = pairs.join(texts[0], "a").join(texts[1], "b").withColumn("edits", edits)
-    near = (F.abs(F.length("x") - F.length("y")) <= F.col("edits")) & (F.expr("levenshtein(x, y, edits)") >= 0)
+    # Most pairs differ in a word or so, which a narrow comparison settles at once.
+    narrow = (F.col("edits") >= FEW_EDITS) & (F.levenshtein("x", "y", FEW_EDITS) >= 0)
+    within = F.when(narrow, True).otherwise(F.expr("levenshtein(x, y, edits)") >= 0)
+    near = (F.abs(F.length("x") - F.length("y")) <= F.col("edits")) & within
     return both.where(near).select("a", "b")
 
 
