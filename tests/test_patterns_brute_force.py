@@ -47,7 +47,10 @@ def test_key_values(spark, odd):
 
 
 def test_redaction(spark, odd, scratch):
-    email, ip = re.compile(masking.EMAIL, re.ASCII), re.compile(masking.IPV4, re.ASCII)
+    # The rule in its plainest form, written without the library's patterns.
+    email = re.compile(r"[\w.%+-]+@(?:[a-zA-Z0-9-]+\.)*[a-zA-Z]{2,}", re.ASCII)
+    number = "(?:" + "|".join(map(str, range(255, -1, -1))) + ")"
+    ip = re.compile(rf"(?<!\d)(?<!\d\.){number}(?:\.{number}){{3}}(?!\d)(?!\.\d)", re.ASCII)
     raw = table(spark, odd, "log_lines").collect()
     expected = Counter((r.file_id, r.line_no, None if r.text is None else ip.sub("<ip>", email.sub("<email>", r.text))) for r in raw)
     got = Counter((r.file_id, r.line_no, r.text) for r in ingest_jobs.redact_personal_data(spark, odd, target=scratch + "/red").collect())
