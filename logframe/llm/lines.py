@@ -5,40 +5,54 @@ SimHash over their words, and joined where fingerprints agree on two of five
 blocks, which every pair at most three bits apart does. Pairs that also have
 the edit similarity asked for are linked, and one occurrence of each connected
 group of lines stays.
+
+A large family of variants of one line would give all its pairs. Each line is
+therefore first paired with a few others of its bucket, which connects such a
+family, and then with every line of the bucket that is not in its group yet.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from logframe.llm.common import partitions, row_key, short_batches, unused_name
+from logframe.llm.common import partitions, row_key, short_batches, text_slices, unused_name
 from logframe.llm.components import connected_components
 from logframe.sources.tables import materialize
 
 MAX_BITS = 3
 BLOCKS = 5
 MIN_SIMILARITY = 0.8
-#: Edits up to which two lines are first compared.
-FEW_EDITS = 12
+#: Edits up to which two lines are compared at first, then up to as many as they may have.
+FEW_EDITS = (12, 100, 1000)
 #: Shorter lines (headings, list marks, blank lines) are common by chance and always stay.
 MIN_WORDS = 4
+#: Text whose lines are fingerprinted at once, and pairs compared at once; both bound a task's memory.
+BYTES_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 20
+#: A bucket of up to so many lines is settled by its first pairs, which are all it has.
+SMALL_BUCKET = 5
 
 _NOT_WORD = re.compile(r"[\W_]+")
 _DIGITS = re.compile(r"\d+")
+#: ASCII letters in lower case, digits as they are, all else as a space.
+_ASCII = str.maketrans({c: c.lower() if c.isalnum() else " " for c in map(chr, range(128))})
 
 
 def normalise_line(line: str) -> str:
     """The line in lower case, each number as 0, words set apart by one space."""
+    if line.isascii():
+        return " ".join(_DIGITS.sub("0", line.translate(_ASCII)).split())
     return _NOT_WORD.sub(" ", _DIGITS.sub("0", line.lower())).strip()
 
 
@@ -47,13 +61,21 @@ def line_fingerprints(lines: list[str]) -> np.ndarray:
 
     Counted with repeats, one frequent word could decide every bit of a line.
     """
-    words = [set(line.split()) for line in lines]
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for line in words for w in line), np.uint64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    starts = np.cumsum(lengths) - lengths
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > lengths[:, None], axis=1, bitorder="little").view("<i8").ravel()
+    split = pc.split_pattern(pa.array(lines, pa.large_string()), " ")
+    words = split.flatten().dictionary_encode()
+    size = len(words.dictionary)
+    owner = np.repeat(np.arange(len(lines)), np.diff(split.offsets.to_numpy()))
+    distinct = np.unique(owner * size + words.indices.to_numpy())
+    lengths = np.bincount(distinct // size, minlength=len(lines))
+    digests = b"".join(map(xxhash.xxh64_digest, words.dictionary.to_pylist()))
+    bits = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, 8), axis=1)
+    # Eight counts share a 64-bit number, so up to 255 words are added at once.
+    parts = -(-lengths // 255)
+    first = np.cumsum(parts) - parts
+    starts = np.repeat(np.cumsum(lengths) - lengths - 255 * first, parts) + 255 * np.arange(parts.sum())
+    sums = np.add.reduceat(bits.view(np.uint64)[distinct % size], starts, axis=0).view(np.uint8)
+    ones = np.add.reduceat(sums, first, axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > lengths[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
 
 def _kept_lines(text: str | None, min_words: int) -> tuple[list[int], list[str]]:
@@ -69,15 +91,21 @@ def _line_keys(lines: list[str]) -> np.ndarray:
 def _occurrences(min_words: int):
     """Per batch of documents, where each line stands, its key and its fingerprint."""
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for doc, order, text in zip(batch["doc"], batch["id_order"], batch["text"], strict=True):
-                at, lines = _kept_lines(text, min_words)
-                if lines:
-                    parts.append((_line_keys(lines), np.full(len(at), doc), np.array(at), line_fingerprints(lines), np.full(len(at), order)))
-            if parts:
-                yield pd.DataFrame(dict(zip(("line", "doc", "at", "fp", "id_order"), map(np.concatenate, zip(*parts, strict=True)), strict=True)))
+            start = 0
+            for texts in text_slices(batch.column("text"), BYTES_AT_ONCE):
+                places, found = zip(*(_kept_lines(text, min_words) for text in texts.to_pylist()), strict=True) if len(texts) else ((), ())
+                rows = np.repeat(np.arange(start, start + len(texts)), [*map(len, places)])
+                start += len(texts)
+                if not len(rows):
+                    continue
+                lines = [*chain(*found)]
+                keys = _line_keys(lines)
+                _, first, same = np.unique(keys, return_index=True, return_inverse=True)
+                prints = line_fingerprints([lines[i] for i in first.tolist()])[same]
+                docs, order = (batch.column(name).take(pa.array(rows)) for name in ("doc", "id_order"))
+                yield pa.RecordBatch.from_arrays([pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), pa.array(prints), order], ["line", "doc", "at", "fp", "id_order"])
 
     return find
 
@@ -101,36 +129,77 @@ def _block_masks() -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def _pairs_in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of lines in one bucket whose fingerprints are close.
+def _bucket_columns(batches: Iterator[pa.RecordBatch], *order: str) -> list[np.ndarray] | None:
+    """The columns of a task's rows, sorted by the named ones; None without rows."""
+    table = pa.Table.from_batches(found) if (found := [*batches]) else None
+    if not table:
+        return None
+    return [column.to_numpy() for column in table.sort_by([(name, "ascending") for name in order]).columns]
+
+
+def _close_pairs(line: np.ndarray, fp: np.ndarray, rows: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
+    """The pairs among ``rows`` and ``others`` whose fingerprints are close."""
+    close = np.bitwise_count((fp[rows] ^ fp[others]).view(np.uint64)) <= MAX_BITS
+    a, b = line[rows[close]], line[others[close]]
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def _first_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Close pairs of lines that stand 1, 2, 3, 4, 8, 16 and so on apart in their bucket.
 
-    Rows are sorted by bucket, then each is compared with the one d places
-    further on, for growing d, as long as that one is in the same bucket.
+    Lines stand in the order of their fingerprints. A large family gives pairs
+    in proportion to its size times the logarithm of it.
     """
-    parts = [[column.to_numpy() for column in batch.columns] for batch in batches if batch.num_rows]
-    if not parts:
+    columns = _bucket_columns(batches, "bucket", "fp", "line")
+    if columns is None:
         return
-    bucket, line, fp = map(np.concatenate, zip(*parts, strict=True))
-    order = np.argsort(bucket, kind="stable")
-    bucket, line, fp = bucket[order], line[order], fp[order]
+    bucket, line, fp = columns
     left = np.searchsorted(bucket, bucket, side="right") - np.arange(len(bucket))
     rows, apart = np.flatnonzero(left > 1), 1
     while len(rows):
-        others = rows + apart
-        close = np.bitwise_count((fp[rows] ^ fp[others]).view(np.uint64)) <= MAX_BITS
-        if close.any():
-            a, b = line[rows[close]], line[others[close]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-        apart += 1
+        yield _close_pairs(line, fp, rows, rows + apart)
+        apart = apart + 1 if apart < SMALL_BUCKET - 1 else 2 * apart
         rows = rows[left[rows] > apart]
 
 
-def close_fingerprints(lines: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of ``lines (line, fp)`` with fingerprints at most three bits apart."""
+def _pairs_between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All close pairs of lines in one bucket that are in different groups."""
+    columns = _bucket_columns(batches, "bucket", "root")
+    if columns is None:
+        return
+    bucket, line, fp, root = columns
+    places = np.arange(len(bucket))
+    changes = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(root) != 0)) + 1
+    others = np.append(changes, len(bucket))[np.searchsorted(changes, places, side="right")]
+    left = np.searchsorted(bucket, bucket, side="right") - others
+    rows = np.flatnonzero(left)
+    runs = np.cumsum(left[rows]) // PAIRS_AT_ONCE
+    for part in np.split(rows, np.flatnonzero(np.diff(runs)) + 1):
+        n = left[part]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        yield _close_pairs(line, fp, np.repeat(part, n), np.repeat(others[part], n) + within)
+
+
+def _in_buckets(lines: DataFrame) -> DataFrame:
+    """``lines`` once for each choice of blocks, with the bucket of their fingerprint there."""
     buckets = F.array(*[F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m))) for i, m in enumerate(_block_masks())])
-    placed = lines.select(F.explode(buckets).alias("bucket"), "line", "fp")
-    dealt = placed.repartition(partitions(lines.sparkSession), "bucket")
-    return dealt.mapInArrow(_pairs_in_buckets, "a long, b long").distinct()
+    return lines.select(F.explode(buckets).alias("bucket"), *lines.columns)
+
+
+def first_close_fingerprints(lines: DataFrame) -> DataFrame:
+    """Some pairs ``(a, b)`` of ``lines (line, fp)`` at most three bits apart, enough to connect most groups."""
+    dealt = _in_buckets(lines.select("line", "fp")).repartition(partitions(lines.sparkSession), "bucket")
+    return dealt.mapInArrow(_first_pairs, "a long, b long").distinct()
+
+
+def other_close_fingerprints(lines: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` of ``lines (line, fp, root)`` at most three bits apart and in different groups,
+    but for those of small buckets, which are among the first pairs."""
+    placed = _in_buckets(lines.select("line", "fp", "root"))
+    mixed = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    open_buckets = mixed.where((F.col("n") > SMALL_BUCKET) & (F.col("low") < F.col("high"))).select("bucket")
+    dealt = placed.join(open_buckets, "bucket", "left_semi").repartition(partitions(lines.sparkSession), "bucket")
+    return dealt.mapInArrow(_pairs_between_groups, "a long, b long").distinct()
 
 
 def _similar(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
@@ -139,9 +208,10 @@ def _similar(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataF
     longest = F.greatest(F.length("x"), F.length("y"))
     edits = F.floor(longest * F.lit(1 - min_similarity) + 1e-9).cast("int")
     both = pairs.join(texts[0], "a").join(texts[1], "b").withColumn("edits", edits)
+    within = F.expr("levenshtein(x, y, edits)") >= 0
     # Most pairs differ in a word or so, which a narrow comparison settles at once.
-    narrow = (F.col("edits") >= FEW_EDITS) & (F.levenshtein("x", "y", FEW_EDITS) >= 0)
-    within = F.when(narrow, True).otherwise(F.expr("levenshtein(x, y, edits)") >= 0)
+    for few in reversed(FEW_EDITS):
+        within = F.when((F.col("edits") >= few) & (F.levenshtein("x", "y", few) >= 0), True).otherwise(within)
     near = (F.abs(F.length("x") - F.length("y")) <= F.col("edits")) & within
     return both.where(near).select("a", "b")
 
@@ -157,15 +227,22 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_
     order = F.coalesce("doc_id", F.lit(2**63 - 1))
     keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc"), order.alias("id_order"), "text")
     place = F.struct("id_order", "doc", "at")
-    seen = materialize(keyed.mapInPandas(_occurrences(min_words), "line long, doc long, at int, fp long, id_order long"), "lines")
+    seen = materialize(keyed.mapInArrow(_occurrences(min_words), "line long, doc long, at int, fp long, id_order long"), "lines")
     lines = materialize(seen.groupBy("line").agg(F.first("fp").alias("fp"), F.min(place).alias("first"), F.max(place).alias("last")), "lines")
-    pairs = materialize(close_fingerprints(lines.select("line", "fp")), "lines")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    # The lines of the pairs are read again from their first documents.
-    owners = lines.join(wanted, "line", "left_semi").select(F.col("first.doc").alias("doc")).distinct()
-    reread = keyed.join(owners, "doc", "left_semi").mapInPandas(_line_texts(min_words), "line long, words string")
-    words = materialize(reread.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("words").alias("words")), "lines")
-    roots = connected_components(_similar(pairs, words, min_similarity)).withColumnRenamed("node", "line")
+
+    def links(close: DataFrame) -> DataFrame:
+        """The similar ones of some pairs, whose lines are read again from their first documents."""
+        pairs = materialize(close, "lines")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+        owners = lines.join(wanted, "line", "left_semi").select(F.col("first.doc").alias("doc")).distinct()
+        reread = keyed.join(owners, "doc", "left_semi").mapInPandas(_line_texts(min_words), "line long, words string")
+        words = materialize(reread.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("words").alias("words")), "lines")
+        return _similar(pairs, words, min_similarity)
+
+    groups = connected_components(links(first_close_fingerprints(lines))).withColumnRenamed("node", "line")
+    marked = lines.select("line", "fp").join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    more = links(other_close_fingerprints(marked))
+    roots = connected_components(groups.select(F.col("line").alias("a"), F.col("root").alias("b")).union(more)).withColumnRenamed("node", "line")
     grouped = lines.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.max("last").alias("end")).where("kept <> end")
     repeated = grouped.join(kept, "root").select("line", "kept")
