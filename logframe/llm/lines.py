@@ -209,9 +209,14 @@ def _similar(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataF
     edits = F.floor(longest * F.lit(1 - min_similarity) + 1e-9).cast("int")
     both = pairs.join(texts[0], "a").join(texts[1], "b").withColumn("edits", edits)
     within = F.expr("levenshtein(x, y, edits)") >= 0
-    # Most pairs differ in a word or so, which a narrow comparison settles at once.
     for few in reversed(FEW_EDITS):
         within = F.when((F.col("edits") >= few) & (F.levenshtein("x", "y", few) >= 0), True).otherwise(within)
+    # Most pairs differ in some words at the same places. Replacing those whole
+    # takes at least as many edits as there are, so few enough settle the pair.
+    words_of = F.split("x", " "), F.split("y", " ")
+    replaced = F.zip_with(*words_of, lambda v, w: F.when(v == w, 0).otherwise(F.greatest(F.length(v), F.length(w))))
+    at_most = F.aggregate(replaced, F.lit(0), lambda total, n: total + n)
+    within = F.when((F.size(words_of[0]) == F.size(words_of[1])) & (at_most <= F.col("edits")), True).otherwise(within)
     near = (F.abs(F.length("x") - F.length("y")) <= F.col("edits")) & within
     return both.where(near).select("a", "b")
 
