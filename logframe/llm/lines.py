@@ -14,13 +14,13 @@ family, and then with every line of the bucket that is not in its group yet.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,37 +43,38 @@ PAIRS_AT_ONCE = 1 << 20
 #: A bucket of up to so many lines is settled by its first pairs, which are all it has.
 SMALL_BUCKET = 5
 
-_NOT_WORD = re.compile(r"[\W_]+")
+_MARKS = re.compile(r"[^\w ]|_")
 _DIGITS = re.compile(r"\d+")
-#: ASCII letters in lower case, digits as they are, all else as a space.
-_ASCII = str.maketrans({c: c.lower() if c.isalnum() else " " for c in map(chr, range(128))})
+#: ASCII letters in lower case, each digit as 0, all else as a space.
+_ASCII = str.maketrans({c: "0" if c.isdigit() else c.lower() if c.isalnum() else " " for c in map(chr, range(128))})
 
 
 def normalise_line(line: str) -> str:
     """The line in lower case, each number as 0, words set apart by one space."""
     if line.isascii():
-        return " ".join(_DIGITS.sub("0", line.translate(_ASCII)).split())
-    return _NOT_WORD.sub(" ", _DIGITS.sub("0", line.lower())).strip()
+        line = line.translate(_ASCII)
+        while "00" in line:
+            line = line.replace("00", "0")
+    else:
+        line = _MARKS.sub(" ", _DIGITS.sub("0", line.lower()))
+    return " ".join(line.split())
 
 
-def line_fingerprints(lines: list[str]) -> np.ndarray:
+def line_fingerprints(lines: list[str], digest: Callable[[str], bytes] = xxhash.xxh64_digest) -> np.ndarray:
     """64-bit SimHash of each non-empty normalised line over its distinct words.
 
     Counted with repeats, one frequent word could decide every bit of a line.
+    ``digest`` gives the eight bytes of a word's hash.
     """
-    split = pc.split_pattern(pa.array(lines, pa.large_string()), " ")
-    words = split.flatten().dictionary_encode()
-    size = len(words.dictionary)
-    owner = np.repeat(np.arange(len(lines)), np.diff(split.offsets.to_numpy()))
-    distinct = np.unique(owner * size + words.indices.to_numpy())
-    lengths = np.bincount(distinct // size, minlength=len(lines))
-    digests = b"".join(map(xxhash.xxh64_digest, words.dictionary.to_pylist()))
+    words = [set(line.split(" ")) for line in lines]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    digests = b"".join(map(digest, chain.from_iterable(words)))
     bits = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, 8), axis=1)
     # Eight counts share a 64-bit number, so up to 255 words are added at once.
     parts = -(-lengths // 255)
     first = np.cumsum(parts) - parts
     starts = np.repeat(np.cumsum(lengths) - lengths - 255 * first, parts) + 255 * np.arange(parts.sum())
-    sums = np.add.reduceat(bits.view(np.uint64)[distinct % size], starts, axis=0).view(np.uint8)
+    sums = np.add.reduceat(bits.view(np.uint64), starts, axis=0).view(np.uint8)
     ones = np.add.reduceat(sums, first, axis=0, dtype=np.int64)
     return np.packbits(2 * ones > lengths[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
@@ -93,7 +94,7 @@ def _occurrences(min_words: int):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start = 0
+            start, digest = 0, cache(xxhash.xxh64_digest)
             for texts in text_slices(batch.column("text"), BYTES_AT_ONCE):
                 places, found = zip(*(_kept_lines(text, min_words) for text in texts.to_pylist()), strict=True) if len(texts) else ((), ())
                 rows = np.repeat(np.arange(start, start + len(texts)), [*map(len, places)])
@@ -103,7 +104,7 @@ def _occurrences(min_words: int):
                 lines = [*chain(*found)]
                 keys = _line_keys(lines)
                 _, first, same = np.unique(keys, return_index=True, return_inverse=True)
-                prints = line_fingerprints([lines[i] for i in first.tolist()])[same]
+                prints = line_fingerprints([lines[i] for i in first.tolist()], digest)[same]
                 docs, order = (batch.column(name).take(pa.array(rows)) for name in ("doc", "id_order"))
                 yield pa.RecordBatch.from_arrays([pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), pa.array(prints), order], ["line", "doc", "at", "fp", "id_order"])
 
