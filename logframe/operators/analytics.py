@@ -63,6 +63,60 @@ def error_rate_by_service(lines: DataFrame, files: DataFrame, hosts: DataFrame)
     return agg.withColumn("error_rate", F.col("errors") / F.col("entries"))
 
 
+def service_error_budget(lines: DataFrame, files: DataFrame, hosts: DataFrame, budget_share: float = 0.25) -> DataFrame:
+    """Per service and day, error-class lines against a budget of ``budget_share``
+    of the day's lines, with how many days each service went over it."""
+    timed = lines.where(F.col("log_timestamp").isNotNull()).select("file_id", "log_level", F.to_date("log_timestamp").alias("day"))
+    daily = with_host(timed, files, hosts, host_cols=("service",)).groupBy("service", "day").agg(
+        F.count(F.lit(1)).alias("entries"), F.sum(parsing.is_error_class("log_level").cast("long")).alias("errors")
+    )
+    judged = daily.withColumn("budget", F.col("entries") * F.lit(budget_share)).withColumn("over_budget", F.col("errors") > F.col("budget"))
+    return judged.withColumn("days_over_budget", F.count_if("over_budget").over(Window.partitionBy("service")))
+
+
+def missing_host_days(files: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Files shipped by each host on each day it was in service, zero included,
+    between the first and the last day on which any file was shipped."""
+    shipped = files.select("host_id", F.to_date("shipped_at").alias("day"))
+    first, last = shipped.agg(F.min("day"), F.max("day")).first()
+    start, end = F.to_date("added_at"), F.coalesce(F.to_date("retired_at"), F.lit(last).cast("date"))
+    served = hosts.where(start <= end).select("host_id", "host_name", F.explode(F.sequence(start, end)).alias("day"))
+    active = served.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    counts = shipped.groupBy("host_id", "day").agg(F.count(F.lit(1)).alias("files"))
+    found = active.join(counts, ["host_id", "day"], "left").withColumn("files", F.coalesce("files", F.lit(0)))
+    return found.select("host_id", "host_name", "day", "files", (F.col("files") > 0).alias("shipped"))
+
+
+#: Canonical names of text encodings by their bare lower-case spelling.
+ENCODINGS = {
+    "utf8": "UTF-8",
+    "latin1": "ISO-8859-1",
+    "iso88591": "ISO-8859-1",
+    "ascii": "US-ASCII",
+    "usascii": "US-ASCII",
+    "cp1252": "windows-1252",
+    "windows1252": "windows-1252",
+    "utf16": "UTF-16",
+    "utf16le": "UTF-16LE",
+    "utf16be": "UTF-16BE",
+}
+
+
+def encoding_normalization(files: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """Each declared encoding with its canonical name, its files and their
+    distinct lines, and the lines of all spellings of the canonical name."""
+    names = F.create_map(*[F.lit(x) for pair in ENCODINGS.items() for x in pair])
+    bare = F.lower(F.regexp_replace("encoding", r"(?U)[\s_-]", ""))
+    canonical = F.when(F.col("encoding").isNotNull(), F.coalesce(names[bare], F.lit("unknown")))
+    per_file = raw_lines.select("file_id", "line_no").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    spelled = files.join(per_file, "file_id", "left").groupBy("encoding").agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("n"), F.lit(0)).alias("lines")
+    )
+    named = spelled.withColumn("canonical", canonical)
+    same_name = F.sum("lines").over(Window.partitionBy("canonical"))
+    return named.select("encoding", "canonical", "files", "lines", same_name.alias("canonical_lines"))
+
+
 def top_error_messages(lines: DataFrame, n: int = 20) -> DataFrame:
     errors = lines.where(parsing.is_error_class("log_level"))
     counts = errors.groupBy("log_message").agg(F.count(F.lit(1)).alias("entries"))
@@ -85,9 +139,10 @@ def exact_percentiles(df: DataFrame, group: str, value: str, quantiles: dict, ac
     No group is sorted whole, however large. A quantile sketch (rank error at
     most n / ``accuracy``) first brackets each target rank k = ceil(q n)
     between two values; the rows below the bracket are counted (a map-side
-    combined aggregate) and only the rows inside it, about 4 n / ``accuracy``
-    of the group, are ranked to find the exact value. Groups with a NULL key
-    are kept.
+    combined aggregate) and only the values inside it are ranked to find the
+    exact one: equal values are counted before they are gathered, so at most
+    about 4 n / ``accuracy`` rows of a group meet. Groups with a NULL key are
+    kept.
     """
     names = list(quantiles)
     slack = 2.0 / accuracy
@@ -122,11 +177,12 @@ def exact_percentiles(df: DataFrame, group: str, value: str, quantiles: dict, ac
         F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below")
     )
     band = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    ranked = band.withColumn("_rn", F.row_number().over(Window.partitionBy("_g", "_q").orderBy("_v")))
+    values = band.groupBy("_g", "_q", "_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = values.withColumn("_rn", F.sum("_c").over(Window.partitionBy("_g", "_q").orderBy("_v")))
     picked = ranked.join(below, F.col("_g").eqNullSafe(F.col("_wg")) & (F.col("_q") == F.col("_wq"))).where(
-        F.col("_rn") == F.col("_k") - F.col("_below")
+        F.col("_rn") >= F.col("_k") - F.col("_below")
     ).select("_g", "_q", "_v")
-    return picked.groupBy("_g").pivot("_q", names).agg(F.first("_v")).withColumnRenamed("_g", group)
+    return picked.groupBy("_g").pivot("_q", names).agg(F.min("_v")).withColumnRenamed("_g", group)
 
 
 def ingest_lag_by_host(lines: DataFrame) -> DataFrame:
@@ -157,27 +213,23 @@ def attach_continuation_lines(lines: DataFrame) -> DataFrame:
     """
     is_header = F.col("log_timestamp").isNotNull() | (F.coalesce(F.col("log_level"), F.lit("")) != "")
     marked = lines.select(
-        "file_id", "line_no", "log_timestamp", "log_level", "text", is_header.alias("is_header"),
+        "file_id", "line_no", "log_timestamp", "log_level", "text",
         F.when(is_header, F.col("line_no")).alias("_hdr"),
     )
     owned = seq.last_seen(marked, ["file_id"], ["line_no"], "_hdr", seq.line_bucket(), "header_line")
-    conts = owned.where(~F.col("is_header") & F.col("header_line").isNotNull())
-    attached = conts.groupBy("file_id", "header_line").agg(
-        F.count(F.lit(1)).alias("continuation_lines"),
-        F.array_sort(F.collect_list(F.struct("line_no", F.coalesce("text", F.lit("")).alias("t")))).alias("_parts"),
-    )
-    headers = owned.where("is_header").select("file_id", "line_no", "log_timestamp", "log_level", "text")
-    joined = headers.join(
-        attached.withColumnRenamed("header_line", "line_no"), ["file_id", "line_no"], "left"
+    header = F.struct("log_timestamp", "log_level")
+    part = F.struct("line_no", F.coalesce("text", F.lit("")).alias("t"))
+    # The header is the first line of its own group.
+    entries = owned.where(F.col("header_line").isNotNull()).groupBy("file_id", "header_line").agg(
+        F.min_by(header, "line_no").alias("_header"), F.array_sort(F.collect_list(part)).alias("_parts")
     )
-    body = F.transform(F.coalesce(F.col("_parts"), F.array()), lambda p: p["t"])
-    return joined.select(
+    return entries.select(
         "file_id",
-        "line_no",
-        "log_timestamp",
-        "log_level",
-        F.coalesce(F.col("continuation_lines"), F.lit(0)).cast("int").alias("continuation_lines"),
-        F.array_join(F.concat(F.array(F.coalesce("text", F.lit(""))), body), "\n").alias("full_text"),
+        F.col("header_line").alias("line_no"),
+        "_header.log_timestamp",
+        "_header.log_level",
+        (F.size("_parts") - 1).alias("continuation_lines"),
+        F.array_join(F.col("_parts.t"), "\n").alias("full_text"),
     )
 
 

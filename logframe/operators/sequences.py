@@ -7,6 +7,8 @@ numbers, days of time): the row-level windows run per (key, bucket), and only
 a small per-bucket summary, one row per bucket, is scanned per key to carry
 values across bucket edges. The carry is joined back on (key, bucket), which
 matches the windows' partitioning, so the large side is not shuffled again.
+The rows are written once to the shared checkpoint folder, since both steps
+read them; callers pass only the columns they need.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logframe.sources.tables import materialize
+
 # Lines per bucket when a sequence is ordered by line number.
 LINE_BUCKET = 1 << 16
 
@@ -38,11 +42,11 @@ def previous_row(df: DataFrame, part, order, values, bucket: Column) -> DataFram
     ``bucket`` must grow with ``order`` (for example a block of line numbers).
     """
     part, order, values = list(part), list(order), list(values)
-    d = df.withColumn("_b", bucket)
+    rows = materialize(df.withColumn("_b", bucket), "ordered_rows")
     packed = F.struct(*[F.col(v).alias(v) for v in values])
     w = Window.partitionBy(*part, "_b").orderBy(*order)
-    d = d.withColumn("_prev", F.lag(packed).over(w)).withColumn("_ord", _order_key(order)).withColumn("_self", packed)
-    last = d.groupBy(*part, "_b").agg(F.max_by("_self", "_ord").alias("_last"))
+    d = rows.withColumn("_prev", F.lag(packed).over(w))
+    last = rows.groupBy(*part, "_b").agg(F.max_by(packed, _order_key(order)).alias("_last"))
     carry = last.select(*part, "_b", F.lag("_last").over(Window.partitionBy(*part).orderBy("_b")).alias("_carry"))
     out = d.join(carry, [*part, "_b"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
@@ -53,11 +57,12 @@ def last_seen(df: DataFrame, part, order, value: str, bucket: Column, out: str)
     """Add ``out``: the last non-NULL ``value`` at or before each row within
     its ``part`` key, by ``order`` (a running "fill forward")."""
     part, order = list(part), list(order)
-    d = df.withColumn("_b", bucket)
+    rows = materialize(df.withColumn("_b", bucket), "ordered_rows")
     running = Window.partitionBy(*part, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_in", F.last(value, ignorenulls=True).over(running)).withColumn("_ord", _order_key(order))
-    marks = d.where(F.col(value).isNotNull()).groupBy(*part, "_b").agg(F.max_by(value, "_ord").alias("_mark"))
-    buckets = d.select(*part, "_b").distinct().join(marks, [*part, "_b"], "left")
+    d = rows.withColumn("_in", F.last(value, ignorenulls=True).over(running))
+    # Rows without a value have no order key here, and max_by passes over them.
+    marked = F.when(F.col(value).isNotNull(), _order_key(order))
+    buckets = rows.groupBy(*part, "_b").agg(F.max_by(value, marked).alias("_mark"))
     before = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = buckets.select(*part, "_b", F.last("_mark", ignorenulls=True).over(before).alias("_carry"))
     joined = d.join(carry, [*part, "_b"], "left")

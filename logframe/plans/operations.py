@@ -43,6 +43,23 @@ def error_rate_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.error_rate_by_service(distinct_lines(spark, tables_dir), _files(spark, tables_dir), _hosts(spark, tables_dir))
 
 
+def service_error_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a service logged more error-class lines than its budget allows."""
+    return an.service_error_budget(distinct_lines(spark, tables_dir), _files(spark, tables_dir), _hosts(spark, tables_dir))
+
+
+def missing_host_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files shipped per host and day in service; days without any show silent collectors."""
+    files = table(spark, tables_dir, "log_files", ["host_id", "shipped_at"])
+    return an.missing_host_days(files, table(spark, tables_dir, "hosts", ["host_id", "host_name", "added_at", "retired_at"]))
+
+
+def encoding_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical names of the declared encodings, with the lines stored under each."""
+    files = table(spark, tables_dir, "log_files", ["file_id", "encoding"])
+    return an.encoding_normalization(files, table(spark, tables_dir, "log_lines", ["file_id", "line_no"]))
+
+
 def top_error_messages(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return an.top_error_messages(distinct_lines(spark, tables_dir), n)
 
