@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logframe.functions import masking, parsing
 from logframe.operators import sequences as seq
 from logframe.operators.joins import bounded_broadcast
+from logframe.sources.tables import materialize
 
 DAY_SECONDS = 86400
 
@@ -159,7 +160,7 @@ def exact_percentiles(df: DataFrame, group: str, value: str, quantiles: dict, ac
                 *[
                     F.struct(
                         F.lit(n).alias("_q"),
-                        F.greatest(F.ceil(F.lit(quantiles[n]) * F.col("_n")), F.lit(1)).alias("_k"),
+                        F.greatest(F.ceil(F.round(F.lit(quantiles[n]) * F.col("_n"), 6)), F.lit(1)).alias("_k"),
                         F.col("_p")[2 * i].alias("_lo"),
                         F.col("_p")[2 * i + 1].alias("_hi"),
                     )
@@ -187,7 +188,7 @@ def exact_percentiles(df: DataFrame, group: str, value: str, quantiles: dict, ac
 
 def ingest_lag_by_host(lines: DataFrame) -> DataFrame:
     """Per collector host name: lines, nearest-rank p50 and p95 lag, max lag."""
-    timed = lines.where(F.col("log_timestamp").isNotNull()).select("host", lag_seconds().alias("lag"))
+    timed = materialize(lines.where(F.col("log_timestamp").isNotNull()).select("host", lag_seconds().alias("lag")), "delays")
     basic = timed.groupBy("host").agg(F.count(F.lit(1)).alias("lines"), F.max("lag").alias("max_lag"))
     pct = exact_percentiles(timed, "host", "lag", {"p50_lag": 0.5, "p95_lag": 0.95})
     joined = basic.alias("b").join(pct.alias("p"), F.col("b.host").eqNullSafe(F.col("p.host")), "left")
@@ -249,23 +250,56 @@ def error_lines_by_host(lines: DataFrame, files: DataFrame) -> DataFrame:
     return errors.select("file_id", "line_no", "log_timestamp").join(manifest, "file_id")
 
 
+def with_run_start(events: DataFrame, key: str, max_gap_seconds: int) -> DataFrame:
+    """Add ``run_start``: when the run of events that each event is in began.
+
+    A run holds the events of one ``key``, in time order, that follow each
+    other by at most ``max_gap_seconds``.
+    """
+    order, day = ["log_timestamp", "file_id", "line_no"], seq.day_bucket("log_timestamp")
+    prev = seq.previous_row(events, [key], order, ["log_timestamp"], day)
+    gap = F.unix_micros("log_timestamp") - F.unix_micros("prev_log_timestamp")
+    begins = F.col("prev_log_timestamp").isNull() | (gap > max_gap_seconds * 1_000_000)
+    starts = prev.withColumn("_start", F.when(begins, F.col("log_timestamp"))).drop("prev_log_timestamp")
+    return seq.last_seen(starts, [key], order, "_start", day, "run_start").drop("_start")
+
+
 def error_bursts(lines: DataFrame, files: DataFrame, max_gap_seconds: int = 60, min_errors: int = 5) -> DataFrame:
     """Runs of error-class lines per host, each within ``max_gap_seconds`` of
     the previous one; runs of at least ``min_errors`` are reported."""
-    errors = error_lines_by_host(lines, files)
-    order = ["log_timestamp", "file_id", "line_no"]
-    prev = seq.previous_row(errors, ["host_id"], order, ["log_timestamp"], seq.day_bucket("log_timestamp"))
-    gap = F.unix_micros("log_timestamp") - F.unix_micros("prev_log_timestamp")
-    starts = prev.withColumn(
-        "_start", F.when(F.col("prev_log_timestamp").isNull() | (gap > max_gap_seconds * 1_000_000), F.col("log_timestamp"))
-    )
-    owned = seq.last_seen(starts, ["host_id"], order, "_start", seq.day_bucket("log_timestamp"), "burst_start")
-    bursts = owned.groupBy("host_id", "burst_start").agg(
+    owned = with_run_start(error_lines_by_host(lines, files), "host_id", max_gap_seconds)
+    bursts = owned.groupBy("host_id", F.col("run_start").alias("burst_start")).agg(
         F.max("log_timestamp").alias("burst_end"), F.count(F.lit(1)).alias("errors")
     )
     return bursts.where(F.col("errors") >= min_errors)
 
 
+def user_sessions(lines: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of each user named in log messages: lines at most
+    ``max_gap_seconds`` apart, on whatever host. A line that names several
+    users counts for each of them."""
+    named = lines.where(F.col("log_timestamp").isNotNull()).select(
+        F.explode(F.array_distinct(masking.named_users("log_message"))).alias("user_id"),
+        "log_timestamp", "file_id", "line_no", F.coalesce(parsing.is_error_class("log_level"), F.lit(False)).alias("is_error"),
+    )
+    return with_run_start(named, "user_id", max_gap_seconds).groupBy("user_id", F.col("run_start").alias("session_start")).agg(
+        F.max("log_timestamp").alias("session_end"), F.count(F.lit(1)).alias("entries"), F.count_if("is_error").alias("errors")
+    )
+
+
+def operation_latency(lines: DataFrame, files: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Exact percentiles of the milliseconds that messages state, per service
+    and message template. A line counts with the first duration it states."""
+    stated = masking.first_duration_ms("log_message").alias("ms")
+    timed = lines.select("file_id", masking.template("log_message").alias("operation"), stated).where(F.col("ms").isNotNull())
+    placed = with_host(timed, files, hosts, host_cols=("service",))
+    durations = materialize(placed.select(F.struct("service", "operation").alias("of"), "ms"), "durations")
+    basic = durations.groupBy("of").agg(F.count(F.lit(1)).alias("entries"), F.max("ms").alias("max_ms"))
+    ranks = exact_percentiles(durations, "of", "ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}).withColumnRenamed("of", "_of")
+    both = basic.join(ranks, F.col("of").eqNullSafe(F.col("_of")))
+    return both.select("of.service", "of.operation", "entries", "p50_ms", "p95_ms", "p99_ms", "max_ms")
+
+
 def host_silence_gaps(lines: DataFrame, files: DataFrame, min_hours: float = 24.0) -> DataFrame:
     """Consecutive distinct log times of a host more than ``min_hours`` apart."""
     manifest = bounded_broadcast(files.select("file_id", "host_id"))

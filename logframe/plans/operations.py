@@ -48,6 +48,16 @@ def service_error_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.service_error_budget(distinct_lines(spark, tables_dir), _files(spark, tables_dir), _hosts(spark, tables_dir))
 
 
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each user was active, from the lines that name them on any host."""
+    return an.user_sessions(distinct_lines(spark, tables_dir))
+
+
+def operation_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each kind of operation takes per service."""
+    return an.operation_latency(distinct_lines(spark, tables_dir), _files(spark, tables_dir), _hosts(spark, tables_dir))
+
+
 def missing_host_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files shipped per host and day in service; days without any show silent collectors."""
     files = table(spark, tables_dir, "log_files", ["host_id", "shipped_at"])

@@ -74,3 +74,26 @@ def test_hosts_of_one_kind_share_a_cluster(spark):
     found = models.cluster_hosts(models.host_features(spark.createDataFrame(rows, LINE), files, hosts), k=2).collect()
     kind = {r.host_id: r.cluster for r in found}
     assert kind[1] == kind[2] != kind[3] == kind[4]
+
+
+def test_user_sessions_split_after_half_an_hour(spark):
+    # Users and messages made up for this test.
+    said = [
+        (_at(1, 23, 50), "INFO", "User 007 in, user_id=8 too, user 007 again"),
+        (_at(2, 0, 20), "error", "user_id=007 failed"),
+        (_at(2, 0, 51), "INFO", "user 007"),
+        (_at(2, 0, 52), "INFO", "superuser x"),
+        (None, "INFO", "user 007"),
+    ]
+    rows = [(i % 2, i, *line) for i, line in enumerate(said)]
+    got = {tuple(r) for r in an.user_sessions(spark.createDataFrame(rows, LINE)).collect()}
+    assert got == {("007", _at(1, 23, 50), _at(2, 0, 20), 2, 1), ("007", _at(2, 0, 51), _at(2, 0, 51), 1, 0), ("8", _at(1, 23, 50), _at(1, 23, 50), 1, 0)}
+
+
+def test_operation_latency_takes_the_first_duration(spark):
+    took = [f"call took {n}ms, 999 ms in all" for n in range(1, 101)]
+    odd = ["load 1.5 ms", "load -3ms", "load 3msec", "load 7  ms", "load v3ms", None]
+    rows = [(1, i, None, "INFO", text) for i, text in enumerate(took + odd)] + [(2, 1, None, "INFO", "load 4 ms")]
+    files, hosts = spark.createDataFrame([(1, 5)], "file_id LONG, host_id LONG"), spark.createDataFrame([(5, "api")], "host_id LONG, service STRING")
+    got = {tuple(r) for r in an.operation_latency(spark.createDataFrame(rows, LINE), files, hosts).collect()}
+    assert got == {("api", "call took <*> <*> ms in all", 100, 50.0, 95.0, 99.0, 100.0), ("api", "load <*> ms", 1, 1.5, 1.5, 1.5, 1.5), (None, "load <*> ms", 1, 4.0, 4.0, 4.0, 4.0)}
