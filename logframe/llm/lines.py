@@ -35,7 +35,7 @@ BLOCKS = 5
 MIN_SIMILARITY = 0.8
 #: Edits up to which two lines are compared at first, then up to as many as they may have.
 FEW_EDITS = (12, 100, 1000)
-#: Shorter lines (headings, list marks, blank lines) are common by chance and always stay.
+#: Shorter lines (headings, list marks) are alike by chance, so only equal ones are repeated.
 MIN_WORDS = 4
 #: Text whose lines are fingerprinted at once, and pairs compared at once; both bound a task's memory.
 BYTES_AT_ONCE = 1 << 20
@@ -79,9 +79,17 @@ def line_fingerprints(lines: list[str], digest: Callable[[str], bytes] = xxhash.
     return np.packbits(2 * ones > lengths[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
 
+def _has_words(line: str, least: int) -> bool:
+    """Whether a normalised line has so many words."""
+    return bool(line) and line.count(" ") + 1 >= least
+
+
 def _kept_lines(text: str | None, min_words: int) -> tuple[list[int], list[str]]:
-    """Positions and normalised forms of a text's lines that are long enough."""
-    found = [(at, n) for at, line in enumerate((text or "").split("\n")) if (n := normalise_line(line)).count(" ") + 1 >= min_words]
+    """Positions and normalised forms of a text's lines that can be repeated.
+
+    Few numbers without a word are left out: any two are equal once normalised.
+    """
+    found = [(at, n) for at, line in enumerate((text or "").split("\n")) if (n := normalise_line(line)).strip("0 ") or _has_words(n, min_words)]
     return [at for at, _ in found], [n for _, n in found]
 
 
@@ -90,7 +98,7 @@ def _line_keys(lines: list[str]) -> np.ndarray:
 
 
 def _occurrences(min_words: int):
-    """Per batch of documents, where each line stands, its key and its fingerprint."""
+    """Per batch of documents, where each line stands, its key and its fingerprint, null for short lines."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,9 +112,11 @@ def _occurrences(min_words: int):
                 lines = [*chain(*found)]
                 keys = _line_keys(lines)
                 _, first, same = np.unique(keys, return_index=True, return_inverse=True)
-                prints = line_fingerprints([lines[i] for i in first.tolist()], digest)[same]
+                distinct = [lines[i] for i in first.tolist()]
+                short = ~np.fromiter((_has_words(line, min_words) for line in distinct), bool, len(distinct))
+                prints = line_fingerprints(distinct, digest)[same]
                 docs, order = (batch.column(name).take(pa.array(rows)) for name in ("doc", "id_order"))
-                yield pa.RecordBatch.from_arrays([pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), pa.array(prints), order], ["line", "doc", "at", "fp", "id_order"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), pa.array(prints, mask=short[same]), order], ["line", "doc", "at", "fp", "id_order"])
 
     return find
 
@@ -227,7 +237,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_
 
     Of a group of equal or similar lines the one in the document with the
     smallest id stays, at its first position; null ids come last. Lines of
-    under ``min_words`` words take no part.
+    under ``min_words`` words are compared for equality alone.
     """
     short_batches(docs.sparkSession)
     order = F.coalesce("doc_id", F.lit(2**63 - 1))
@@ -245,8 +255,9 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_
         words = materialize(reread.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("words").alias("words")), "lines")
         return _similar(pairs, words, min_similarity)
 
-    groups = connected_components(links(first_close_fingerprints(lines))).withColumnRenamed("node", "line")
-    marked = lines.select("line", "fp").join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    long_lines = lines.where("fp IS NOT NULL").select("line", "fp")
+    groups = connected_components(links(first_close_fingerprints(long_lines))).withColumnRenamed("node", "line")
+    marked = long_lines.join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
     more = links(other_close_fingerprints(marked))
     roots = connected_components(groups.select(F.col("line").alias("a"), F.col("root").alias("b")).union(more)).withColumnRenamed("node", "line")
     grouped = lines.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
@@ -276,7 +287,8 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     Lines end at a line feed. Lines are equal when their normalised forms are;
     they are similar when their fingerprints differ in at most three bits and
     at most 1 - ``min_similarity`` of the longer one's characters must be
-    edited. Of each connected group one occurrence stays in the collection.
+    edited. Lines of under ``min_words`` words go only where they are equal, and
+    blank lines, rules and bare numbers stay. Of each connected group one occurrence stays in the collection.
     Rows equal in doc_id and text count as one document and all change alike.
     Null texts stay null, and a text may end up empty. ``count_column`` names
     a column to add with the number of lines taken out.
