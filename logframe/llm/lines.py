@@ -1,10 +1,13 @@
 """Removal of repeated and nearly repeated lines across a document collection.
 
-Lines are normalised (case, digits, punctuation and spacing), fingerprinted by
-SimHash over their words, and joined where fingerprints agree on two of five
-blocks, which every pair at most three bits apart does. Pairs that also have
-the edit similarity asked for are linked, and one occurrence of each connected
-group of lines stays.
+Lines are normalised (case, digits, punctuation and spacing) and fingerprinted by
+SimHash over their words. They are joined where fingerprints agree on two of five
+blocks, which every pair at most three bits apart does, or where they share one of
+several picks of two words. A pick takes the words by weighted MinHash, rare ones
+more often, so lines that differ in a few words share some pick nearly always and
+unrelated lines hardly ever. Pairs whose fingerprints are not far apart and that
+have the edit similarity asked for are linked, and one occurrence of each
+connected group of lines stays.
 
 A large family of variants of one line would give all its pairs. Each line is
 therefore first paired with a few others of its bucket, which connects such a
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial
 from itertools import chain, combinations
 
 import numpy as np
@@ -32,6 +35,12 @@ from logframe.sources.tables import materialize
 
 MAX_BITS = 3
 BLOCKS = 5
+#: Bits in which fingerprints of similar lines may differ; about 13 do where a fifth of the words does.
+SIMILAR_BITS = 22
+#: Picks of two words for each line.
+PICKS = 12
+#: Documents from which word frequencies are taken, about. They decide which words are picked, not which lines are similar.
+FREQUENCY_DOCUMENTS = 5_000
 MIN_SIMILARITY = 0.8
 #: Edits up to which two lines are compared at first, then up to as many as they may have.
 FEW_EDITS = (12, 100, 1000)
@@ -60,16 +69,24 @@ def normalise_line(line: str) -> str:
     return " ".join(line.split())
 
 
+def _word_digests(lines: list[str], digest: Callable[[str], bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct words each line has, and the hashes of all of them in turn."""
+    words = [set(line.split(" ")) for line in lines]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    return lengths, np.frombuffer(b"".join(map(digest, chain.from_iterable(words))), np.uint64)
+
+
 def line_fingerprints(lines: list[str], digest: Callable[[str], bytes] = xxhash.xxh64_digest) -> np.ndarray:
     """64-bit SimHash of each non-empty normalised line over its distinct words.
 
     Counted with repeats, one frequent word could decide every bit of a line.
     ``digest`` gives the eight bytes of a word's hash.
     """
-    words = [set(line.split(" ")) for line in lines]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    digests = b"".join(map(digest, chain.from_iterable(words)))
-    bits = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, 8), axis=1)
+    return _simhash(*_word_digests(lines, digest))
+
+
+def _simhash(lengths: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    bits = np.unpackbits(digests.view(np.uint8).reshape(-1, 8), axis=1)
     # Eight counts share a 64-bit number, so up to 255 words are added at once.
     parts = -(-lengths // 255)
     first = np.cumsum(parts) - parts
@@ -79,6 +96,25 @@ def line_fingerprints(lines: list[str], digest: Callable[[str], bytes] = xxhash.
     return np.packbits(2 * ones > lengths[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
 
+def _slots(digests: np.ndarray) -> np.ndarray:
+    """The place of each word in a table of frequencies, which a few words may share."""
+    return (digests >> np.uint64(48)).astype(np.int64)
+
+
+def _word_picks(lengths: np.ndarray, digests: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """For each line, ``PICKS`` numbers that each stand for two of its words.
+
+    ``scale`` is small for rare words, which are picked more often.
+    """
+    starts, scales = np.cumsum(lengths) - lengths, scale[_slots(digests)]
+    factors = np.random.default_rng(1).integers(0, 2**63, (PICKS, 2), np.uint64) * np.uint64(2) + np.uint64(1)
+    picks = np.empty((len(lengths), PICKS), np.int64)
+    for i, pair in enumerate(factors):
+        first, second = (np.minimum.reduceat((digests * f >> np.uint64(11)) * scales, starts).view(np.uint64) for f in pair)
+        picks[:, i] = ((first * pair[0] ^ second) * pair[1]).view(np.int64)
+    return picks
+
+
 def _has_words(line: str, least: int) -> bool:
     """Whether a normalised line has so many words."""
     return bool(line) and line.count(" ") + 1 >= least
@@ -97,8 +133,30 @@ def _line_keys(lines: list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
 
 
-def _occurrences(min_words: int):
-    """Per batch of documents, where each line stands, its key and its fingerprint, null for short lines."""
+def _frequencies(min_words: int):
+    """Per batch of documents, in how many lines the words of each slot stand; slot -1 counts the lines."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lines = [line for text in batch["text"] for line in _kept_lines(text, min_words)[1]]
+            slots, n = np.unique(_slots(_word_digests(lines, xxhash.xxh64_digest)[1]), return_counts=True)
+            yield pd.DataFrame({"slot": np.append(slots, -1), "n": np.append(n, len(lines))})
+
+    return count
+
+
+def _word_scale(keyed: DataFrame, min_words: int) -> np.ndarray:
+    """For each slot, a number that is the smaller the rarer its words are in a sample of documents."""
+    share = FREQUENCY_DOCUMENTS / max(keyed.count(), 1)
+    sample = keyed.where(F.pmod("doc", F.lit(1_000_003)) <= share * 1_000_003).select("text")
+    counts = np.zeros(2**16 + 1)
+    for slot, n in sample.mapInPandas(_frequencies(min_words), "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
+        counts[slot] = n
+    return 1 / np.log(2 + counts[-1] / (counts[:-1] + 1))
+
+
+def _occurrences(min_words: int, scale: np.ndarray):
+    """Per batch of documents, where each line stands, its key, and for all but short lines its fingerprint and word picks."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,9 +172,16 @@ def _occurrences(min_words: int):
                 _, first, same = np.unique(keys, return_index=True, return_inverse=True)
                 distinct = [lines[i] for i in first.tolist()]
                 short = ~np.fromiter((_has_words(line, min_words) for line in distinct), bool, len(distinct))
-                prints = line_fingerprints(distinct, digest)[same]
+                words = _word_digests(distinct, digest)
+                prints, none = _simhash(*words)[same], short[same]
+                # Picks are needed once for a line, so only its first occurrence here has them.
+                picked = np.zeros(len(lines), bool)
+                picked[first[~short]] = True
+                ends = np.append(0, np.cumsum(picked * PICKS)).astype(np.int32)
+                flat = pa.array(_word_picks(*words, scale)[same[picked]].ravel())
+                picks = pa.ListArray.from_arrays(pa.array(ends), flat)
                 docs, order = (batch.column(name).take(pa.array(rows)) for name in ("doc", "id_order"))
-                yield pa.RecordBatch.from_arrays([pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), pa.array(prints, mask=short[same]), order], ["line", "doc", "at", "fp", "id_order"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), pa.array(prints, mask=none), picks, order], ["line", "doc", "at", "fp", "picks", "id_order"])
 
     return find
 
@@ -148,14 +213,14 @@ def _bucket_columns(batches: Iterator[pa.RecordBatch], *order: str) -> list[np.n
     return [column.to_numpy() for column in table.sort_by([(name, "ascending") for name in order]).columns]
 
 
-def _close_pairs(line: np.ndarray, fp: np.ndarray, rows: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
+def _close_pairs(line: np.ndarray, fp: np.ndarray, rows: np.ndarray, others: np.ndarray, max_bits: int) -> pa.RecordBatch:
     """The pairs among ``rows`` and ``others`` whose fingerprints are close."""
-    close = np.bitwise_count((fp[rows] ^ fp[others]).view(np.uint64)) <= MAX_BITS
+    close = np.bitwise_count((fp[rows] ^ fp[others]).view(np.uint64)) <= max_bits
     a, b = line[rows[close]], line[others[close]]
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
-def _first_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_pairs(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Close pairs of lines that stand 1, 2, 3, 4, 8, 16 and so on apart in their bucket.
 
     Lines stand in the order of their fingerprints. A large family gives pairs
@@ -168,12 +233,12 @@ def _first_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     left = np.searchsorted(bucket, bucket, side="right") - np.arange(len(bucket))
     rows, apart = np.flatnonzero(left > 1), 1
     while len(rows):
-        yield _close_pairs(line, fp, rows, rows + apart)
+        yield _close_pairs(line, fp, rows, rows + apart, max_bits)
         apart = apart + 1 if apart < SMALL_BUCKET - 1 else 2 * apart
         rows = rows[left[rows] > apart]
 
 
-def _pairs_between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs_between_groups(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All close pairs of lines in one bucket that are in different groups."""
     columns = _bucket_columns(batches, "bucket", "root")
     if columns is None:
@@ -188,29 +253,32 @@ def _pairs_between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     for part in np.split(rows, np.flatnonzero(np.diff(runs)) + 1):
         n = left[part]
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        yield _close_pairs(line, fp, np.repeat(part, n), np.repeat(others[part], n) + within)
+        yield _close_pairs(line, fp, np.repeat(part, n), np.repeat(others[part], n) + within, max_bits)
 
 
 def _in_buckets(lines: DataFrame) -> DataFrame:
-    """``lines`` once for each choice of blocks, with the bucket of their fingerprint there."""
+    """``lines`` once for each choice of blocks, with the bucket of their fingerprint there, and once for each of their word picks, if they have any."""
     buckets = F.array(*[F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m))) for i, m in enumerate(_block_masks())])
-    return lines.select(F.explode(buckets).alias("bucket"), *lines.columns)
+    if "picks" in lines.columns:
+        buckets = F.concat(buckets, "picks")
+    return lines.select(F.explode(buckets).alias("bucket"), *[c for c in lines.columns if c != "picks"])
 
 
-def first_close_fingerprints(lines: DataFrame) -> DataFrame:
-    """Some pairs ``(a, b)`` of ``lines (line, fp)`` at most three bits apart, enough to connect most groups."""
-    dealt = _in_buckets(lines.select("line", "fp")).repartition(partitions(lines.sparkSession), "bucket")
-    return dealt.mapInArrow(_first_pairs, "a long, b long").distinct()
+def first_close_fingerprints(lines: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Some pairs ``(a, b)`` of ``lines (line, fp)``, perhaps with ``picks``, in one bucket and
+    at most ``max_bits`` apart, enough to connect most groups."""
+    dealt = _in_buckets(lines).repartition(partitions(lines.sparkSession), "bucket")
+    return dealt.mapInArrow(partial(_first_pairs, max_bits), "a long, b long").distinct()
 
 
-def other_close_fingerprints(lines: DataFrame) -> DataFrame:
-    """All pairs ``(a, b)`` of ``lines (line, fp, root)`` at most three bits apart and in different groups,
-    but for those of small buckets, which are among the first pairs."""
-    placed = _in_buckets(lines.select("line", "fp", "root"))
+def other_close_fingerprints(lines: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """All pairs ``(a, b)`` of ``lines (line, fp, root)``, perhaps with ``picks``, in one bucket,
+    at most ``max_bits`` apart and in different groups, but for those of small buckets, which are among the first pairs."""
+    placed = _in_buckets(lines).select("bucket", "line", "fp", "root")
     mixed = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
     open_buckets = mixed.where((F.col("n") > SMALL_BUCKET) & (F.col("low") < F.col("high"))).select("bucket")
     dealt = placed.join(open_buckets, "bucket", "left_semi").repartition(partitions(lines.sparkSession), "bucket")
-    return dealt.mapInArrow(_pairs_between_groups, "a long, b long").distinct()
+    return dealt.mapInArrow(partial(_pairs_between_groups, max_bits), "a long, b long").distinct()
 
 
 def _similar(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
@@ -243,8 +311,9 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_
     order = F.coalesce("doc_id", F.lit(2**63 - 1))
     keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc"), order.alias("id_order"), "text")
     place = F.struct("id_order", "doc", "at")
-    seen = materialize(keyed.mapInArrow(_occurrences(min_words), "line long, doc long, at int, fp long, id_order long"), "lines")
-    lines = materialize(seen.groupBy("line").agg(F.first("fp").alias("fp"), F.min(place).alias("first"), F.max(place).alias("last")), "lines")
+    found = _occurrences(min_words, _word_scale(keyed, min_words))
+    seen = materialize(keyed.mapInArrow(found, "line long, doc long, at int, fp long, picks array<long>, id_order long"), "lines")
+    lines = materialize(seen.groupBy("line").agg(F.first("fp").alias("fp"), F.max("picks").alias("picks"), F.min(place).alias("first"), F.max(place).alias("last")), "lines")
 
     def links(close: DataFrame) -> DataFrame:
         """The similar ones of some pairs, whose lines are read again from their first documents."""
@@ -255,15 +324,15 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_
         words = materialize(reread.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("words").alias("words")), "lines")
         return _similar(pairs, words, min_similarity)
 
-    long_lines = lines.where("fp IS NOT NULL").select("line", "fp")
-    groups = connected_components(links(first_close_fingerprints(long_lines))).withColumnRenamed("node", "line")
+    long_lines = lines.where("fp IS NOT NULL").select("line", "fp", "picks")
+    groups = connected_components(links(first_close_fingerprints(long_lines, SIMILAR_BITS))).withColumnRenamed("node", "line")
     marked = long_lines.join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
-    more = links(other_close_fingerprints(marked))
+    more = links(other_close_fingerprints(marked, SIMILAR_BITS))
     roots = connected_components(groups.select(F.col("line").alias("a"), F.col("root").alias("b")).union(more)).withColumnRenamed("node", "line")
     grouped = lines.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.max("last").alias("end")).where("kept <> end")
     repeated = grouped.join(kept, "root").select("line", "kept")
-    gone = seen.join(repeated, "line").where(place != F.col("kept"))
+    gone = seen.drop("picks").join(repeated, "line").where(place != F.col("kept"))
     return gone.groupBy("doc").agg(F.collect_set("at").alias("dropped"))
 
 
@@ -285,9 +354,9 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     """``docs`` with every row and column, repeated lines taken out of ``text``.
 
     Lines end at a line feed. Lines are equal when their normalised forms are;
-    they are similar when their fingerprints differ in at most three bits and
-    at most 1 - ``min_similarity`` of the longer one's characters must be
-    edited. Lines of under ``min_words`` words go only where they are equal, and
+    they are similar when at most 1 - ``min_similarity`` of the longer one's
+    characters must be edited. Similar lines are looked for among those that
+    share words, so a few that differ in nearly every word are missed. Lines of under ``min_words`` words go only where they are equal, and
     blank lines, rules and bare numbers stay. Of each connected group one occurrence stays in the collection.
     Rows equal in doc_id and text count as one document and all change alike.
     Null texts stay null, and a text may end up empty. ``count_column`` names
