@@ -12,9 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logframe.llm import bpe, decontaminate, language, lines, neighbours, personal_data, sharding, simhash, token_files, toxicity
+from logframe.llm import alignment, bpe, decontaminate, language, lines, neighbours, personal_data, sharding, simhash, token_files, toxicity
 from logframe.llm.common import documents, held_out
-from logframe.sources.tables import work_dir
+from logframe.sources.tables import materialize, work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,12 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(documents(spark, tables_dir), path, tokenizer, end_id=2)
     read = token_files.read_token_files(spark, path)
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(F.col("text"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    # The token lists feed both the corpus-wide counts and the result.
+    written = materialize(documents(spark, tables_dir).select("doc_id", aligned.alias("aligned")), "alignment")
+    return written.select("doc_id", alignment.summary(F.col("aligned"), alignment.link_counts(written)).alias("found")).select("doc_id", "found.*")
