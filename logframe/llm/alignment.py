@@ -45,6 +45,9 @@ ALONE = r"^$|^[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]| $|▁"
 PIECES_AT_ONCE = 20_000
 #: Text aligned at once, which bounds a task's memory.
 BYTES_AT_ONCE = 4 << 20
+#: Aligned texts handed to Python at once, and their tokens counted at once.
+ROWS_AT_ONCE = 500
+TOKENS_AT_ONCE = 1 << 19
 #: A longer text is walked by several pointers, each on a stretch of this many bytes.
 STRETCH = 1024
 
@@ -199,7 +202,7 @@ def align(text: Column, byte_level: str, pieces: str) -> Column:
     tokens are ordinary text. Null and empty texts, and texts that one side
     does not give back byte for byte, have four empty lists.
     """
-    short_batches(SparkSession.active())
+    short_batches(SparkSession.active(), ROWS_AT_ONCE)
     with open(byte_level, encoding="utf-8") as definition, open(pieces, "rb") as model:
         shared = SparkContext.getOrCreate().broadcast((definition.read(), model.read()))
 
@@ -235,6 +238,15 @@ class Aligned(NamedTuple):
         return a.astype(np.int64) << 32 | b
 
 
+def _runs(batch: pa.StructArray) -> Iterator[pa.StructArray]:
+    """Cut aligned texts into runs with a bounded number of tokens; a longer text is its own run."""
+    tokens = pc.fill_null(pc.list_value_length(batch.field("a_ids")), 0).to_numpy(zero_copy_only=False)
+    run = np.cumsum(tokens, dtype=np.int64) // TOKENS_AT_ONCE
+    cuts = [0, *np.flatnonzero(np.diff(run)) + 1, len(batch)]
+    for start, end in zip(cuts, cuts[1:], strict=False):
+        yield batch[start:end]
+
+
 def link_counts(aligned: DataFrame, column: str = "aligned") -> DataFrame:
     """``(a_id, b_id, n)``: how often each pair of tokens is linked in all rows.
 
@@ -244,8 +256,8 @@ def link_counts(aligned: DataFrame, column: str = "aligned") -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            new, n = np.unique(Aligned.of(batch.column(0)).links(), return_counts=True)
+        for part in (part for batch in batches for part in _runs(batch.column(0))):
+            new, n = np.unique(Aligned.of(part).links(), return_counts=True)
             pairs, where = np.unique(np.concatenate([pairs, new]), return_inverse=True)
             counts = np.bincount(where, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(counts)], ["a_id", "b_id", "n"])
@@ -320,9 +332,6 @@ def summary(aligned: Column, counts: DataFrame) -> Column:
             return pa.StructArray.from_arrays(values, ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
         for batch in batches:
-            tokens = pc.fill_null(pc.list_value_length(batch.field("a_ids")), 0).to_numpy(zero_copy_only=False)
-            run = np.cumsum(tokens, dtype=np.int64) // BYTES_AT_ONCE
-            cuts = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(batch)]
-            yield pa.concat_arrays([summed(batch[start:end]) for start, end in zip(cuts, cuts[1:], strict=False)] or [summed(batch)])
+            yield pa.concat_arrays([*map(summed, _runs(batch))])
 
     return of_batches(aligned)

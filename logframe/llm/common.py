@@ -54,6 +54,6 @@ def text_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
         yield texts
 
 
-def short_batches(spark: SparkSession) -> None:
+def short_batches(spark: SparkSession, rows: int = 2000) -> None:
     """Hand Python workers fewer rows at a time, since whole texts are long."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
