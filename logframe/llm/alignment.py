@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -44,15 +44,14 @@ ALONE = r"^$|^[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]| $|▁"
 #: Pieces encoded in one call.
 PIECES_AT_ONCE = 20_000
 #: Text aligned at once, which bounds a task's memory.
-BYTES_AT_ONCE = 4 << 20
-#: Aligned texts handed to Python at once, and their tokens counted at once.
+BYTES_AT_ONCE = 2 << 20
+#: Texts handed to Python at once.
 ROWS_AT_ONCE = 500
-TOKENS_AT_ONCE = 1 << 19
 #: A longer text is walked by several pointers, each on a stretch of this many bytes.
 STRETCH = 1024
 
 ALIGNED = "struct<a_ids: array<int>, b_ids: array<int>, a_sizes: array<int>, b_sizes: array<int>>"
-SUMMARY = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, n_best: bigint, count_sum: bigint, groups_sha256: string>"
+LINKED = "struct<n_a: bigint, n_b: bigint, links: array<bigint>, groups_sha256: string>"
 
 
 def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,15 +201,20 @@ def align(text: Column, byte_level: str, pieces: str) -> Column:
     tokens are ordinary text. Null and empty texts, and texts that one side
     does not give back byte for byte, have four empty lists.
     """
+    return _of_each_part(text, byte_level, pieces, ALIGNED, lambda: lambda aligned: aligned)
+
+
+def _of_each_part(text: Column, byte_level: str, pieces: str, returns: str, finisher: Callable[[], Callable[[pa.StructArray], pa.StructArray]]) -> Column:
+    """Align a text column part by part and pass each part on to a task's finisher."""
     short_batches(SparkSession.active(), ROWS_AT_ONCE)
     with open(byte_level, encoding="utf-8") as definition, open(pieces, "rb") as model:
         shared = SparkContext.getOrCreate().broadcast((definition.read(), model.read()))
 
-    @arrow_udf(ALIGNED)
+    @arrow_udf(returns)
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pair = TokenizerPair(*shared.value)
+        pair, finish = TokenizerPair(*shared.value), finisher()
         for texts in batches:
-            yield pa.concat_arrays([pair.align(part) for part in text_slices(texts, BYTES_AT_ONCE)])
+            yield pa.concat_arrays([finish(pair.align(part)) for part in text_slices(texts, BYTES_AT_ONCE)])
 
     return of_batches(text)
 
@@ -228,7 +232,7 @@ class Aligned(NamedTuple):
 
     @classmethod
     def of(cls, batch: pa.StructArray) -> Aligned:
-        lists = [pc.fill_null(column, []) for column in batch.flatten()]
+        lists = batch.flatten()
         starts = [np.append(0, np.cumsum(pc.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64))) for column in lists]
         return cls(*(column.flatten().to_numpy(zero_copy_only=False) for column in lists), *starts[:3])
 
@@ -238,34 +242,6 @@ class Aligned(NamedTuple):
         return a.astype(np.int64) << 32 | b
 
 
-def _runs(batch: pa.StructArray) -> Iterator[pa.StructArray]:
-    """Cut aligned texts into runs with a bounded number of tokens; a longer text is its own run."""
-    tokens = pc.fill_null(pc.list_value_length(batch.field("a_ids")), 0).to_numpy(zero_copy_only=False)
-    run = np.cumsum(tokens, dtype=np.int64) // TOKENS_AT_ONCE
-    cuts = [0, *np.flatnonzero(np.diff(run)) + 1, len(batch)]
-    for start, end in zip(cuts, cuts[1:], strict=False):
-        yield batch[start:end]
-
-
-def link_counts(aligned: DataFrame, column: str = "aligned") -> DataFrame:
-    """``(a_id, b_id, n)``: how often each pair of tokens is linked in all rows.
-
-    Each task adds up its own links first, so the shuffle carries no more than
-    the distinct pairs of a task.
-    """
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for part in (part for batch in batches for part in _runs(batch.column(0))):
-            new, n = np.unique(Aligned.of(part).links(), return_counts=True)
-            pairs, where = np.unique(np.concatenate([pairs, new]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(counts)], ["a_id", "b_id", "n"])
-
-    parts = aligned.select(column).mapInArrow(counted, "a_id bigint, b_id bigint, n bigint")
-    return parts.groupBy("a_id", "b_id").agg(F.sum("n").alias("n"))
-
-
 class GroupWriter:
     """Writes groups as text, ``a1,a2|b1;a3|b2,b3``, for all texts of a batch at once."""
 
@@ -301,37 +277,65 @@ class GroupWriter:
         return [data[start : end - 1] if end > start else b"" for start, end in zip(cuts, cuts[1:], strict=False)]
 
 
-def summary(aligned: Column, counts: DataFrame) -> Column:
-    """Struct of a text's token, group and link counts and a digest of its groups.
+def align_links(text: Column, byte_level: str, pieces: str) -> Column:
+    """What :func:`align` finds, without the token lists: struct of the token
+    counts ``n_a`` and ``n_b``, ``links`` with one number per group for its pair
+    of last tokens, and a digest of all groups, empty for texts without tokens.
+    """
+
+    def finisher() -> Callable[[pa.StructArray], pa.StructArray]:
+        writer = GroupWriter()
+
+        def finish(aligned: pa.StructArray) -> pa.StructArray:
+            rows = Aligned.of(aligned)
+            digests = [hashlib.sha256(groups).hexdigest() if groups else "" for groups in writer.texts(rows)]
+            links = pa.ListArray.from_arrays(pa.array(rows.group_starts, pa.int32()), pa.array(rows.links()))
+            counts = [pa.array(np.diff(starts)) for starts in (rows.a_starts, rows.b_starts)]
+            return pa.StructArray.from_arrays([*counts, links, pa.array(digests, pa.string())], ["n_a", "n_b", "links", "groups_sha256"])
+
+        return finish
+
+    return _of_each_part(text, byte_level, pieces, LINKED, finisher)
+
 
-    ``counts`` is the result of :func:`link_counts`. n_best counts the links
-    whose pair is as frequent as any pair of their B id, count_sum adds up the
-    frequencies of all links, and groups_sha256 is the digest of the groups as
-    text, empty for texts without tokens.
+def link_counts(linked: DataFrame, column: str) -> DataFrame:
+    """``(link, n)``: how often each pair of tokens is linked in all rows.
+
+    Each task adds up its own links first, so the shuffle carries no more than
+    the distinct pairs of a task.
     """
-    table = counts.toArrow()  # bounded by the vocabularies, see the module's text
-    a, b, n = (table.column(c).to_numpy() for c in ("a_id", "b_id", "n"))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            new, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+            links, where = np.unique(np.concatenate([links, new]), return_inverse=True)
+            counts = np.bincount(where, np.concatenate([counts, n]), len(links)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "n"])
+
+    return linked.select(column).mapInArrow(counted, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n"))
+
+
+def link_strength(links: Column, counts: DataFrame) -> Column:
+    """Struct of ``n_best``, the links whose pair is as frequent as any pair of
+    their B token, and ``count_sum``, the frequencies of all links added up.
+
+    ``counts`` is the result of :func:`link_counts`.
+    """
+    table = counts.toArrow().sort_by("link")  # bounded by the vocabularies, see the module's text
+    pairs, n = (table.column(c).to_numpy() for c in ("link", "n"))
+    b = pairs & 0xFFFFFFFF
     highest = np.zeros(int(b.max(initial=0)) + 1, np.int64)
     np.maximum.at(highest, b, n)
-    pairs = a << 32 | b
-    order = np.argsort(pairs)
-    shared = SparkContext.getOrCreate().broadcast((pairs[order], n[order], (n == highest[b])[order]))
+    shared = SparkContext.getOrCreate().broadcast((pairs, n, n == highest[b]))
 
-    @arrow_udf(SUMMARY)
+    @arrow_udf("struct<n_best: bigint, count_sum: bigint>")
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs, counts, best = shared.value
-        writer = GroupWriter()
-
-        def summed(batch: pa.StructArray) -> pa.StructArray:
-            rows = Aligned.of(batch)
-            at = np.searchsorted(pairs, rows.links())
-            n_a, n_b, n_groups = (np.diff(s) for s in (rows.a_starts, rows.b_starts, rows.group_starts))
-            n_best, count_sum = (np.diff(np.append(0, np.cumsum(x[at], dtype=np.int64))[rows.group_starts]) for x in (best, counts))
-            digests = [hashlib.sha256(text).hexdigest() if text else "" for text in writer.texts(rows)]
-            values = [*map(pa.array, (n_a, n_b, n_groups, n_groups, n_best, count_sum)), pa.array(digests, pa.string())]
-            return pa.StructArray.from_arrays(values, ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
         for batch in batches:
-            yield pa.concat_arrays([*map(summed, _runs(batch))])
+            at = np.searchsorted(pairs, batch.flatten().to_numpy())
+            ends = np.append(0, np.cumsum(pc.list_value_length(batch).to_numpy(), dtype=np.int64))
+            sums = [pa.array(np.diff(np.append(0, np.cumsum(x[at], dtype=np.int64))[ends])) for x in (best, counts)]
+            yield pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
 
-    return of_batches(aligned)
+    return of_batches(links)

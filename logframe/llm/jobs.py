@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logframe.llm import alignment, bpe, decontaminate, language, lines, neighbours, personal_data, sharding, simhash, token_files, toxicity
+from logframe.llm import alignment, bpe, collocations, decontaminate, language, lines, neighbours, personal_data, sharding, simhash, token_files, toxicity
 from logframe.llm.common import documents, held_out
 from logframe.sources.tables import materialize, work_dir
 
@@ -107,7 +107,15 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentencepiece vocabulary line up in each document."""
     folder = os.environ["TOKENIZER_DIR"]
-    aligned = alignment.align(F.col("text"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
-    # The token lists feed both the corpus-wide counts and the result.
-    written = materialize(documents(spark, tables_dir).select("doc_id", aligned.alias("aligned")), "alignment")
-    return written.select("doc_id", alignment.summary(F.col("aligned"), alignment.link_counts(written)).alias("found")).select("doc_id", "found.*")
+    linked = alignment.align_links(F.col("text"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    # The links feed both the corpus-wide counts and the result.
+    written = materialize(documents(spark, tables_dir).select("doc_id", linked.alias("found")).select("doc_id", "found.*"), "alignment")
+    strength = alignment.link_strength(F.col("links"), alignment.link_counts(written, "links"))
+    n_groups = F.size("links").cast("long")
+    found = written.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), n_groups.alias("n_links"), strength.alias("strength"), "groups_sha256")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "strength.*", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that stand together most, against how often their parts occur."""
+    return collocations.collocations(documents(spark, tables_dir))

@@ -41,30 +41,31 @@ def test_groups_links_and_counts_equal_a_plain_walk(spark):
     rng = random.Random(1)
     texts = ODD + ["".join(rng.choices("ab \n\t.'1é😀 s,", k=rng.randint(0, 40))) for _ in range(400)]
     texts += [" ".join(rng.choices(["tokens", "Überall", "of", "the", "año", "x9"], k=3000)), *ODD[-4:]]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("a_ids", F.lit("clash"))
-    aligned = docs.select("doc_id", alignment.align(F.col("text"), BYTE_LEVEL, PIECES).alias("aligned"))
-    counts = alignment.link_counts(aligned)
-    got = {r.doc_id: r.s for r in aligned.select("doc_id", alignment.summary(F.col("aligned"), counts).alias("s")).collect()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("links", F.lit("clash"))
+    linked = docs.select("doc_id", alignment.align_links(F.col("text"), BYTE_LEVEL, PIECES).alias("x")).select("doc_id", "x.*")
+    counts = alignment.link_counts(linked, "links")
+    got = {r.doc_id: r for r in linked.select("*", alignment.link_strength(F.col("links"), counts).alias("s")).collect()}
+    lists = {r.doc_id: r.x for r in docs.select("doc_id", alignment.align(F.col("text"), BYTE_LEVEL, PIECES).alias("x")).collect()}
 
     plain = list(_plain_groups(texts))
     pairs = Counter((a[-1], b[-1]) for groups in plain for a, b in groups)
     best = {b: max(n for (_, other), n in pairs.items() if other == b) for b in {b for _, b in pairs}}
-    assert {(r.a_id, r.b_id): r.n for r in counts.collect()} == pairs
+    assert {(r.link >> 32, r.link & 0xFFFFFFFF): r.n for r in counts.collect()} == pairs
     for i, groups in enumerate(plain):
         written = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
         links = [(a[-1], b[-1]) for a, b in groups]
-        due = (
-            sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), len(links),
-            sum(pairs[x] == best[x[1]] for x in links), sum(pairs[x] for x in links),
-            hashlib.sha256(written.encode()).hexdigest() if groups else "",
-        )
-        assert tuple(got[i]) == due, texts[i]
+        row = got[i]
+        assert (row.n_a, row.n_b) == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups))
+        assert [(x >> 32, x & 0xFFFFFFFF) for x in row.links] == links
+        assert tuple(row.s) == (sum(pairs[x] == best[x[1]] for x in links), sum(pairs[x] for x in links))
+        assert row.groups_sha256 == (hashlib.sha256(written.encode()).hexdigest() if groups else ""), texts[i]
+        assert tuple(lists[i]) == ([x for a, _ in groups for x in a], [x for _, b in groups for x in b], [len(a) for a, _ in groups], [len(b) for _, b in groups])
 
 
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    aligned = docs.select(alignment.align(F.col("text"), BYTE_LEVEL, PIECES).alias("aligned"))
-    assert aligned.select(alignment.summary(F.col("aligned"), alignment.link_counts(aligned))).count() == 0
+    linked = docs.select(alignment.align_links(F.col("text"), BYTE_LEVEL, PIECES).alias("x")).select("x.*")
+    assert linked.select(alignment.link_strength(F.col("links"), alignment.link_counts(linked, "links"))).count() == 0
 
 
 def test_long_texts_are_walked_in_stretches():
