@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logframe.llm import alignment, bpe, collocations, decontaminate, language, lines, neighbours, personal_data, sharding, simhash, token_files, toxicity
+from logframe.llm import alignment, bpe, collocations, decontaminate, language, lines, neighbours, odd_sketches, personal_data, sharding, simhash, token_files, toxicity
 from logframe.llm.common import documents, held_out
 from logframe.sources.tables import materialize, work_dir
 
@@ -119,3 +119,9 @@ def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language that stand together most, against how often their parts occur."""
     return collocations.collocations(documents(spark, tables_dir))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word runs, and the one to keep of each."""
+    found = odd_sketches.near_duplicates(documents(spark, tables_dir), words_in_shingle=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
