@@ -8,9 +8,10 @@ tell how many samples differ, precisely so where few do. Pairs that may be
 similar enough by that count are confirmed on the full sets.
 
 Families of near copies can hold a large part of all documents. Sets that share
-a band are first compared only with the one among them that meets most others.
-What that leaves apart is compared in blocks, without forming pairs inside a
-group that is already connected.
+a band are first compared only with their centre, the one among them that meets
+most others. What that leaves apart is compared through the differences from the
+centre, in blocks, and gives one link for each group it belongs to, never all
+pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from logframe.llm.bpe import copied
 from logframe.llm.common import row_key, short_batches, text_slices
 from logframe.llm.components import connected_components
 from logframe.sources.tables import materialize
@@ -112,84 +114,93 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
 
 
-def _signed_sets(text: Column, length: int) -> Column:
-    """Struct of a text's set: its size, a key that tells sets apart, band keys, sketch and hashes."""
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*arrays, np.zeros(0, np.int64)]).view(np.int64)))
 
-    @arrow_udf("struct<n: bigint, key: bigint, bands: array<bigint>, sketch: binary, shingles: array<bigint>>")
+
+def _signatures(text: Column, length: int) -> Column:
+    """Struct of a text's set: its size, a key that tells sets apart, band keys and sketch."""
+
+    @arrow_udf("struct<n: bigint, key: bigint, bands: array<bigint>, sketch: binary>")
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             done = []
             for texts in text_slices(batch, BYTES_AT_ONCE):
                 sets = [*shingle_sets(texts, length)]
-                lists = [(np.concatenate([*lists, np.zeros(0, np.int64)]), [0, *np.cumsum([*map(len, lists)])]) for lists in ([band_keys(s) for s in sets], [s.view(np.int64) for s in sets])]
-                bands, shingles = (pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)) for values, ends in lists)
                 keys = np.fromiter((xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets), np.uint64, len(sets)).view(np.int64)
-                columns = [pa.array([*map(len, sets)], pa.int64()), pa.array(keys), bands, pa.array([*map(odd_sketch, sets)], pa.binary()), shingles]
-                done.append(pa.StructArray.from_arrays(columns, ["n", "key", "bands", "sketch", "shingles"]))
+                columns = [pa.array([*map(len, sets)], pa.int64()), pa.array(keys), _lists([*map(band_keys, sets)]), pa.array([*map(odd_sketch, sets)], pa.binary())]
+                done.append(pa.StructArray.from_arrays(columns, ["n", "key", "bands", "sketch"]))
             yield pa.concat_arrays(done)
 
     return of_batches(text)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs (a, b)`` whose full sets are similar enough."""
-    full = sets.select("key", "n", "shingles")
-    for side in "ab":
-        pairs = pairs.join(full.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("shingles").alias(f"set_{side}")), side)
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
+def _full_sets(text: Column, length: int) -> Column:
+    """The hashes of a text's set."""
 
+    @arrow_udf("array<bigint>")
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.concat_arrays([_lists([*shingle_sets(texts, length)]) for texts in text_slices(batch, BYTES_AT_ONCE)])
 
-def links_to_centres(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between each set and the centres of its buckets.
+    return of_batches(text)
+
+
+def around_centres(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(centre, key, n_centre, n, sketch, apart)``: each set with the centres of its buckets.
 
     ``shared`` has a row ``(bucket, key, members)`` for every set in a bucket
     with others. The centre of a bucket is the set that meets most others over
-    all its bands, which is the least edited one of a family of copies.
+    all its bands, which is the least edited one of a family of copies. apart
+    lists the shingles that only one of the two has. A centre stands beside
+    itself.
     """
     met = shared.groupBy("key").agg(F.sum("members").alias("met"))
     centres = shared.join(met, "key").groupBy("bucket").agg(F.max(F.struct("met", "key")).alias("centre"))
-    pairs = shared.join(centres, "bucket").select(F.col("key").alias("a"), F.col("centre.key").alias("b")).where("a <> b").distinct()
-    small = sets.select("key", "n", "sketch")
-    for side in "ab":
-        pairs = pairs.join(small.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
-
-    @arrow_udf("boolean")
-    def close(n_a: pa.Array, sketch_a: pa.Array, n_b: pa.Array, sketch_b: pa.Array) -> pa.Array:
-        return pa.array(may_be_similar(n_a.to_numpy(), _sketches(sketch_a), n_b.to_numpy(), _sketches(sketch_b), percent / 100))
-
-    return confirmed(pairs.where(close("n_a", "sketch_a", "n_b", "sketch_b")).select("a", "b"), sets, percent)
+    pairs = shared.join(centres, "bucket").select("key", F.col("centre.key").alias("centre")).distinct()
+    full = sets.select(F.col("key").alias("centre"), F.col("n").alias("n_centre"), F.col("shingles").alias("of_centre"))
+    both = pairs.join(sets, "key").join(full, "centre")
+    apart = F.concat(F.array_except("shingles", "of_centre"), F.array_except("of_centre", "shingles"))
+    return both.select("centre", "key", "n_centre", "n", "sketch", apart.alias("apart"))
 
 
-def links_across(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that share a bucket but are not connected by ``roots (key, root)``.
+def links_across(around: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between groups of ``roots (key, root)`` whose sets have a centre in common.
 
-    Every set outside a bucket's largest group is compared with all members of
-    other groups. A large bucket is dealt to blocks, each of which gets all of
-    those outsiders.
+    Every set outside a centre's largest group is compared with all members of
+    other groups: first by sketch, then exactly, since two sets differ in what
+    sets only one of them apart from the centre. Many members are dealt to
+    blocks, each of which gets all of those outsiders.
     """
-    members = shared.join(roots, "key").select("bucket", "key", "root")
-    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    main = groups.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("groups")).where("groups > 1")
+    members = around.join(roots, "key")
+    groups = members.groupBy("centre", "root").agg(F.count("*").alias("n_group"))
+    main = groups.groupBy("centre").agg(F.max(F.struct("n_group", "root")).alias("main"), F.sum("n_group").alias("members"), F.count("*").alias("groups")).where("groups > 1")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    placed = members.join(main.select("bucket", F.col("main.root").alias("main"), blocks.alias("blocks")), "bucket")
-    outside = placed.where("root <> main").select("bucket", "key", "root", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("outside"))
-    own = placed.select("bucket", "key", "root", F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"), F.lit(False).alias("outside"))
-    compared = own.unionByName(outside).join(sets.select("key", "n", "sketch"), "key")
+    placed = members.join(main.select("centre", F.col("main.root").alias("main"), blocks.alias("blocks")), "centre")
+    columns = ("centre", "root", "n", "sketch", "apart")
+    outside = placed.where("root <> main").select(*columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("outside"))
+    own = placed.select(*columns, F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"), F.lit(False).alias("outside"))
 
     def close(table: pa.Table) -> pa.Table:
-        key, root, n, outer = (table.column(c).to_numpy() for c in ("key", "root", "n", "outside"))
-        sketches = _sketches(table.column("sketch").combine_chunks())
+        root, n, outer = (table.column(c).to_numpy() for c in ("root", "n", "outside"))
+        sketches, apart = _sketches(table.column("sketch").combine_chunks()), table.column("apart").combine_chunks()
+        shingles, lengths = apart.flatten().to_numpy(), pc.list_value_length(apart).to_numpy().astype(np.int64)
+        starts = np.cumsum(lengths) - lengths
         others = np.flatnonzero(~outer)
-        found = [np.zeros((2, 0), np.int64)]
+        found = set()
         for i in np.flatnonzero(outer):
             near = others[(root[others] != root[i]) & may_be_similar(n[i], sketches[i], n[others], sketches[others], percent / 100)]
-            found.append(np.stack([np.minimum(key[near], key[i]), np.maximum(key[near], key[i])]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": a, "b": b})
+            shared = np.isin(copied(shingles, starts[near], lengths[near]), shingles[starts[i] : starts[i] + lengths[i]])
+            ends = np.cumsum(lengths[near])
+            common = np.diff(np.append(0, np.cumsum(shared))[np.append(0, ends)])
+            differing = lengths[near] + lengths[i] - 2 * common
+            both = n[near] + n[i]
+            linked = near[100 * (both - differing) >= percent * (both + differing)]
+            found.update((int(root[i]), int(r)) for r in np.unique(root[linked]))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    pairs = compared.groupBy("bucket", "block").applyInArrow(close, "a bigint, b bigint").distinct()
-    return confirmed(pairs, sets, percent)
+    return own.unionByName(outside).groupBy("centre", "block").applyInArrow(close, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, words_in_shingle: int = 3, percent: int = 85) -> DataFrame:
@@ -208,25 +219,27 @@ def near_duplicates(docs: DataFrame, words_in_shingle: int = 3, percent: int = 8
     similarity of 0.85 all bands differ for fewer than one pair in 10^10.
     """
     short_batches(docs.sparkSession, 500)
-    text, doc_id = F.col("text"), F.col("doc_id")
-    signed = docs.select("doc_id", row_key(doc_id, text).alias("row_key"), _signed_sets(text, words_in_shingle).alias("s"))
+    text, key = F.col("text"), row_key(F.col("doc_id"), F.col("text")).alias("row_key")
+    signed = docs.select("doc_id", key, _signatures(text, words_in_shingle).alias("s"))
     rows = materialize(signed.select("doc_id", "row_key", "s.*"), "shingle-sets")
     filled = rows.where("n > 0")
     firsts = filled.groupBy("key").agg(F.min("doc_id").alias("first_id"))
 
-    bucketed = filled.select("key", "bands").groupBy("key").agg(F.first("bands").alias("bands")).select("key", F.explode("bands").alias("bucket"))
+    distinct_sets = filled.groupBy("key").agg(F.min(F.struct("row_key", "n", "sketch", "bands")).alias("s")).select("key", "s.*")
+    bucketed = distinct_sets.select("key", F.explode("bands").alias("bucket"))
     sizes = bucketed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     shared = materialize(bucketed.join(sizes, "bucket"), "shared-bands")
-    similar = filled.join(shared.select("key").distinct(), "key", "left_semi")
-    sets = materialize(similar.select("key", "n", "sketch", "shingles").dropDuplicates(["key"]), "similar-sets")
-
-    keys = sets.select("key")
-    centred = connected_components(links_to_centres(shared, sets, percent)).withColumnRenamed("node", "key")
-    roots = materialize(keys.join(centred, "key", "left").select("key", F.coalesce("root", "key").alias("root")), "centred")
-    across = links_across(shared, roots, sets, percent)
-    for side in "ab":
-        across = across.join(roots.select(F.col("key").alias(side), F.col("root").alias(f"root_{side}")), side)
-    joined = connected_components(across.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    # Only sets that meet others are built in full, from one text each.
+    similar = distinct_sets.drop("bands").join(shared.select("key").distinct(), "key", "left_semi")
+    texts = docs.select(key, "text").join(similar, "row_key").dropDuplicates(["row_key"])
+    sets = materialize(texts.select("key", "n", "sketch", _full_sets(text, words_in_shingle).alias("shingles")), "similar-sets")
+
+    around = materialize(around_centres(shared, sets), "around-centres")
+    both, differing = F.col("n") + F.col("n_centre"), F.size("apart")
+    centred = around.where("key <> centre").where(100 * (both - differing) >= percent * (both + differing))
+    centred = connected_components(centred.select(F.col("key").alias("a"), F.col("centre").alias("b"))).withColumnRenamed("node", "key")
+    roots = materialize(sets.select("key").join(centred, "key", "left").select("key", F.coalesce("root", "key").alias("root")), "centred")
+    joined = connected_components(links_across(around, roots, percent)).select(F.col("node").alias("root"), F.col("root").alias("top"))
     tops = roots.join(joined, "root", "left").select("key", F.coalesce("top", "root").alias("top"))
 
     grouped = firsts.join(tops, "key", "left").withColumn("top", F.coalesce("top", "key"))
