@@ -27,7 +27,7 @@ BREAKS = r"[.,;:!?\n-\r]"
 #: What is joined to a text so that it ends with a break: the sign and no separator.
 LAST_BREAK = (pa.scalar(".", pa.large_string()), pa.scalar("", pa.large_string()))
 #: Text whose stripes are built at once, which bounds a task's memory.
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 4 << 20
 #: A word with more than this share of all words has its stripe dealt to several tasks.
 HOT_SHARE = 0.001
 HOT_PARTS = 64
@@ -84,7 +84,8 @@ def word_totals(docs: DataFrame) -> tuple[DataFrame, set[tuple[str, str]]]:
 
 def stripes_of(texts: pa.Array, langs: pa.Array, hot: set[tuple[str, str]]) -> pa.RecordBatch:
     """``(lang, word, part, followers, counts)``: one stripe for each word of the
-    texts; the followers of hot words are dealt to several parts by a hash."""
+    texts, its followers one to a line. Those of hot words are dealt to several
+    parts by a hash."""
     words, at, lang_names, lang_at = _words(texts, langs)
     stop, size = pc.index(words, ".").as_py(), len(words)
     real = at != stop
@@ -129,8 +130,8 @@ def stripes_of(texts: pa.Array, langs: pa.Array, hot: set[tuple[str, str]]) -> p
             lang_names.take(pa.array(key // size)).cast(pa.string()),
             named(key % size).cast(pa.string()),
             pa.array(part, pa.int32()),
-            pa.ListArray.from_arrays(offsets, followers.take(pa.array(order)).cast(pa.string())),
-            pa.ListArray.from_arrays(offsets, pa.array(counts[order])),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, followers.take(pa.array(order)).cast(pa.string())), "\n"),
+            pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int32())),
         ],
         ["lang", "word", "part", "followers", "counts"],
     )
@@ -146,10 +147,10 @@ def frequent_phrases(docs: DataFrame, hot: set[tuple[str, str]], least: int) ->
                 yield stripes_of(texts, batch.column("lang")[start : start + len(texts)], hot)
                 start += len(texts)
 
-    found = docs.mapInArrow(stripes, "lang string, word string, part int, followers array<string>, counts array<bigint>")
+    found = docs.mapInArrow(stripes, "lang string, word string, part int, followers string, counts array<int>")
     key = ("lang", "word", "part")
     # A stripe travels as one row; its elements are added up where all of a word's stripes meet.
-    elements = spread(found, *key).select(*key, F.inline(F.arrays_zip("followers", "counts")).alias("follower", "n"))
+    elements = spread(found, *key).select(*key, F.inline(F.arrays_zip(F.split("followers", "\n"), "counts")).alias("follower", "n"))
     merged = elements.groupBy(*key, "follower").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return merged.select("lang", F.rtrim(F.concat_ws(" ", "word", "follower")).alias("phrase"), "n")
 
