@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logframe.llm.common import short_batches, text_slices
+from logframe.llm.common import lowered, short_batches, text_slices
 from logframe.operators.joins import spread
 from logframe.sources.tables import materialize
 
@@ -36,8 +36,7 @@ HOT_PARTS = 64
 def _words(texts: pa.Array, langs: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]:
     """The distinct words and, for each place in the texts, the number of its
     word; the same for languages. A word "." stands wherever a phrase ends."""
-    lower = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    apart = pc.replace_substring_regex(pc.binary_join_element_wise(lower, *LAST_BREAK), BREAKS, " . ")
+    apart = pc.replace_substring_regex(pc.binary_join_element_wise(lowered(texts), *LAST_BREAK), BREAKS, " . ")
     cut = pc.ascii_split_whitespace(apart)
     lang = pc.fill_null(langs.cast(pa.large_string()), "und").dictionary_encode()
     lang_at = np.repeat(lang.indices.to_numpy(), np.diff(cut.offsets.to_numpy()))

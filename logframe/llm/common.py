@@ -54,6 +54,16 @@ def text_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
         yield texts
 
 
+def lowered(texts: pa.Array) -> pa.Array:
+    """Texts with A-Z in lower case and nulls empty.
+
+    They are copied first: Arrow's function misreads an array that starts
+    within a larger one.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    return pc.ascii_lower(texts.take(pa.array(np.arange(len(texts)))))
+
+
 def short_batches(spark: SparkSession, rows: int = 2000) -> None:
     """Hand Python workers fewer rows at a time, since whole texts are long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))

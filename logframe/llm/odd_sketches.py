@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from logframe.llm.bpe import copied
-from logframe.llm.common import row_key, short_batches, text_slices
+from logframe.llm.common import lowered, row_key, short_batches, text_slices
 from logframe.llm.components import connected_components
 from logframe.sources.tables import materialize
 
@@ -56,8 +56,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
     """The sorted hashes of each text's distinct runs of ``length`` words."""
-    lower = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    cut = pc.ascii_split_whitespace(lower)
+    cut = pc.ascii_split_whitespace(lowered(texts))
     flat = cut.flatten()
     filled = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     words = flat.dictionary_encode()

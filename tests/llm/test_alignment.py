@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -73,3 +74,10 @@ def test_long_texts_are_walked_in_stretches():
     a_ends, b_ends = (np.union1d(rng.integers(1, 50_000, 12_000), [30_000, 50_000]) for _ in range(2))
     a_cut, b_cut = alignment.common_ends(a_ends, b_ends, np.array([30_000, 50_000]))
     assert (a_ends[a_cut] == np.intersect1d(a_ends, b_ends)).all() and (b_ends[b_cut] == a_ends[a_cut]).all()
+
+
+def test_texts_within_a_larger_array():
+    with open(BYTE_LEVEL, encoding="utf-8") as definition, open(PIECES, "rb") as model:
+        pair = alignment.TokenizerPair(definition.read(), model.read())
+    texts = pa.array(ODD)
+    assert pair.align(texts[5:]).equals(pair.align(pa.array(ODD[5:])))

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from logframe.llm import collocations
@@ -53,3 +54,9 @@ def test_no_phrases(spark):
     docs = spark.createDataFrame([("a b", "en")], "text string, lang string")
     assert collocations.collocations(docs).count() == 0
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_texts_within_a_larger_array():
+    texts, langs = pa.array(["Ab é, c", "The new York", None, "of É x. The new"]), pa.array(["a", "b", None, "b"])
+    apart = collocations.stripes_of(pa.array(texts[1:].to_pylist()), pa.array(langs[1:].to_pylist()), set())
+    assert collocations.stripes_of(texts[1:], langs[1:], set()).equals(apart)

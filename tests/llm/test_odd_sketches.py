@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from logframe.llm import odd_sketches
@@ -67,3 +68,9 @@ def test_repeated_and_missing_rows(spark):
     got = sorted(tuple(r)[:3] for r in odd_sketches.near_duplicates(docs).select(F.coalesce("doc_id", F.lit(-1)), "n_shingles", F.coalesce("component_id", F.lit(-1))).collect())
     assert got == [(-1, 0, -1), (-1, 1, -1), (-1, 1, 5), (5, 1, 5), (5, 1, 5)]
     assert odd_sketches.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_texts_within_a_larger_array():
+    texts = pa.array(["a b c d", "E f é h", None, "i J k l m"])
+    apart = odd_sketches.shingle_sets(pa.array(texts[1:].to_pylist()), 3)
+    assert [s.tolist() for s in odd_sketches.shingle_sets(texts[1:], 3)] == [s.tolist() for s in apart]
