@@ -45,7 +45,7 @@ def error_rate_by_hour(lines: DataFrame) -> DataFrame:
     timed = lines.where(F.col("log_timestamp").isNotNull())
     agg = timed.groupBy(F.date_trunc("hour", "log_timestamp").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("entries"),
-        F.sum(parsing.is_error_class("log_level").cast("long")).alias("errors"),
+        F.count_if(parsing.is_error_class("log_level")).alias("errors"),
     )
     return agg.withColumn("error_rate", F.col("errors") / F.col("entries"))
 
@@ -59,7 +59,7 @@ def error_rate_by_service(lines: DataFrame, files: DataFrame, hosts: DataFrame)
     joined = with_host(lines.select("file_id", "log_level"), files, hosts, host_cols=("service",))
     agg = joined.groupBy("service").agg(
         F.count(F.lit(1)).alias("entries"),
-        F.sum(parsing.is_error_class("log_level").cast("long")).alias("errors"),
+        F.count_if(parsing.is_error_class("log_level")).alias("errors"),
     )
     return agg.withColumn("error_rate", F.col("errors") / F.col("entries"))
 
@@ -69,7 +69,7 @@ def service_error_budget(lines: DataFrame, files: DataFrame, hosts: DataFrame, b
     of the day's lines, with how many days each service went over it."""
     timed = lines.where(F.col("log_timestamp").isNotNull()).select("file_id", "log_level", F.to_date("log_timestamp").alias("day"))
     daily = with_host(timed, files, hosts, host_cols=("service",)).groupBy("service", "day").agg(
-        F.count(F.lit(1)).alias("entries"), F.sum(parsing.is_error_class("log_level").cast("long")).alias("errors")
+        F.count(F.lit(1)).alias("entries"), F.count_if(parsing.is_error_class("log_level")).alias("errors")
     )
     judged = daily.withColumn("budget", F.col("entries") * F.lit(budget_share)).withColumn("over_budget", F.col("errors") > F.col("budget"))
     return judged.withColumn("days_over_budget", F.count_if("over_budget").over(Window.partitionBy("service")))

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logframe.functions import masking
-from logframe.operators import ingest, quality
+from logframe.operators import erasure, ingest, quality, shipped
 from logframe.operators.structure import structure_logs as structure
 from logframe.plans.common import table
 from logframe.sources.schemas import LOG_ARCHIVE
-from logframe.sources.tables import work_dir
+from logframe.sources.tables import materialize, work_dir
 
 # Range re-structured by the backfill job when none is given (UTC dates).
 BACKFILL_FIRST_DAY = "2023-01-01"
@@ -119,3 +119,38 @@ def redact_personal_data(spark: SparkSession, tables_dir: str, target: str | Non
     ingest.write_checked(redacted, out)
     return spark.read.parquet(out)
 
+
+def decode_shipped_files(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Turn the files waiting at the collector into numbered text lines.
+
+    Writes ``lines`` and, for files that can't be decoded, ``rejected`` with the
+    reason; returns the lines as read back.
+    """
+    base = target or work_dir(spark, "decode_shipped_files")
+    # Decoded once; both tables are written from that result.
+    decoded = materialize(shipped.decode_files(table(spark, tables_dir, "inbox_files")), "decoded-files")
+    ingest.write_checked(shipped.file_lines(decoded), f"{base}/lines")
+    ingest.write_checked(decoded.where("reason is not null").drop("text"), f"{base}/rejected")
+    return spark.read.parquet(f"{base}/lines")
+
+
+def erase_user_records(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Remove the archived entries that name people who asked for erasure.
+
+    The archive under ``target`` is replaced as a whole once the new one is
+    complete; where there is none yet, it starts from ``log_archive``. Before
+    that, ``erased`` takes one row per request and run with the number of
+    entries that named the person, under the version it was counted in, so a
+    run that stops and starts again leaves one account. Another run finds
+    nothing to remove.
+    """
+    target = target or work_dir(spark, "erase_user_records")
+    versions = ingest.VersionedTable(spark, f"{target}/archive")
+    stored = versions.current(LOG_ARCHIVE)
+    archive = table(spark, tables_dir, "log_archive") if stored is None else stored
+    counted_in = (versions.versions() or ["initial"])[-1]
+    requests = table(spark, tables_dir, "erasure_requests")
+    matched = materialize(erasure.people_in_messages(archive, requests), "erasure")
+    erasure.erased_per_request(matched, requests).write.mode("overwrite").parquet(f"{target}/erased/counted_in={counted_in}")
+    versions.replace(erasure.without_people(archive, matched))
+    return versions.current(LOG_ARCHIVE)

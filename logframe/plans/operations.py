@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logframe.functions import parsing
 from logframe.operators import analytics as an
+from logframe.operators import incidents
 from logframe.operators.deliveries import duplicate_deliveries as duplicates
 from logframe.operators.deliveries import first_copies
 from logframe.operators.structure import structured_columns
@@ -70,6 +71,11 @@ def encoding_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.encoding_normalization(files, table(spark, tables_dir, "log_lines", ["file_id", "line_no"]))
 
 
+def critical_precursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message templates that stand unusually often shortly before a critical line of the same host."""
+    return incidents.critical_precursors(distinct_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
 def top_error_messages(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return an.top_error_messages(distinct_lines(spark, tables_dir), n)
 

@@ -8,11 +8,13 @@ weight it by the rows that hold it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logframe.operators import text as tt
-from logframe.operators import words
+from logframe.operators import search, words
 from logframe.plans.common import table
 from logframe.sources import reports
 from logframe.sources.tables import work_dir
@@ -121,6 +123,20 @@ def document_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_counts(docs, lexicon, stops, text_col="text").orderBy(F.desc("count"), "word")
 
 
+def search_log_messages(
+    spark: SparkSession,
+    tables_dir: str,
+    phrases: Sequence[str] = ("payment failed", "disk write error", "connection refused"),
+    top: int = 20,
+    index: str | None = None,
+) -> DataFrame:
+    """Index the words of all archived messages and return the best matches of each phrase."""
+    lexicon, stops = _word_lists(spark, tables_dir)
+    path = index or work_dir(spark, "word-index")
+    search.build_word_index(table(spark, tables_dir, "log_archive", ["log_message"]), lexicon, stops, path)
+    return search.search(spark, path, phrases, lexicon, stops, top).withColumnRenamed("message", "log_message")
+
+
 # Expected-result SQL (DuckDB dialect) for the word counts: the same cleaning rules
 # written with string functions and lists instead of Spark's array functions.
 # Sentence ends are marked with a line feed first, since DuckDB's regular

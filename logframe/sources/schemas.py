@@ -90,6 +90,24 @@ DOCUMENTS = T.StructType(
     ]
 )
 
+INBOX_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("encoding", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+ERASURE_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("requested_at", T.TimestampType()),
+    ]
+)
+
 RAW_TEXT = T.StructType([T.StructField("value", T.StringType())])
 
 TABLES = {
@@ -100,4 +118,6 @@ TABLES = {
     "lexicon": LEXICON,
     "stop_words": STOP_WORDS,
     "documents": DOCUMENTS,
+    "inbox_files": INBOX_FILES,
+    "erasure_requests": ERASURE_REQUESTS,
 }

@@ -39,11 +39,13 @@ def read_table(spark: SparkSession, folder: str, name: str, columns=None) -> Dat
 def read_structured_logs(spark: SparkSession, path: str, columns=None) -> DataFrame:
     """Read a structured log table written by :func:`write_structured_logs`.
 
-    The eleven structured columns are checked; line keys may stand beside them.
-    ``columns`` prunes the scan (for example to ``["log_message"]``).
+    The eleven structured columns are checked before any row is read: a missing,
+    renamed or retyped one raises :class:`SchemaMismatch` with its name. They are
+    returned in their declared order; further stored columns, such as line keys,
+    are left out. ``columns`` prunes the scan (for example to ``["log_message"]``).
     """
     df = check_schema(spark.read.parquet(path), schemas.STRUCTURED, path)
-    return df.select(*columns) if columns is not None else df
+    return df.select(*(columns if columns is not None else schemas.STRUCTURED_COLUMNS))
 
 
 def write_structured_logs(logs: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:

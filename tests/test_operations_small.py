@@ -17,7 +17,7 @@ def _at(day, hour=0, minute=0):
 
 def test_error_rate_by_hour(spark):
     rows = [(1, 1, _at(1, 5, 1), "INFO", ""), (1, 2, _at(1, 5, 59), "fatal", ""), (1, 3, _at(1, 6), "ERROR", ""), (1, 4, None, "ERROR", ""), (1, 5, _at(1, 5), None, "")]
-    got = {r.hour_start: (r.entries, r.errors or 0) for r in an.error_rate_by_hour(spark.createDataFrame(rows, LINE)).collect()}
+    got = {r.hour_start: (r.entries, r.errors) for r in an.error_rate_by_hour(spark.createDataFrame(rows, LINE)).collect()}
     assert got == {_at(1, 5): (3, 1), _at(1, 6): (1, 1)}
 
 
