@@ -9,8 +9,8 @@
 structured Parquet table; ``summarize`` writes the labelled summary report
 (or the result of the SQL in ``--sql`` over the view ``structured_logs``);
 ``count-words`` writes word frequencies, most frequent first; ``keywords``
-writes the key phrases of every message. Without a lexicon words keep their
-form; without a stop-word table Spark ML's English stop words are dropped. Reports are CSV with a header. The
+writes the key phrases of every message. Without a lexicon or a stop-word table
+the library's own English lists are used. Reports are CSV with a header. The
 same module runs under ``spark-submit``.
 """
 
@@ -18,10 +18,10 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from logframe.functions.english import default_word_lists
 from logframe.operators import keyphrases, structure, summary, words
 from logframe.plans.archive import run_sql
 from logframe.plans.common import prepare
@@ -30,12 +30,13 @@ from logframe.sources.schemas import LEXICON, STOP_WORDS
 
 
 def _word_lists(spark, args):
-    """The given word lists, or an empty lexicon and Spark ML's English stop words."""
-    lexicon = spark.read.schema(LEXICON).parquet(args.lexicon) if args.lexicon else spark.createDataFrame([], LEXICON)
+    """The given word lists; the library's own where none is given."""
+    lexicon, stops = default_word_lists(spark)
+    if args.lexicon:
+        lexicon = spark.read.schema(LEXICON).parquet(args.lexicon)
     if args.stop_words:
-        return lexicon, spark.read.schema(STOP_WORDS).parquet(args.stop_words)
-    english = StopWordsRemover.loadDefaultStopWords("english")
-    return lexicon, spark.createDataFrame([(word, "en") for word in english], STOP_WORDS)
+        stops = spark.read.schema(STOP_WORDS).parquet(args.stop_words)
+    return lexicon, stops
 
 
 def run(argv=None) -> None:

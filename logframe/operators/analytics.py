@@ -80,9 +80,10 @@ def missing_host_days(files: DataFrame, hosts: DataFrame) -> DataFrame:
     between the first and the last day on which any file was shipped."""
     shipped = files.select("host_id", F.to_date("shipped_at").alias("day"))
     first, last = shipped.agg(F.min("day"), F.max("day")).first()
-    start, end = F.to_date("added_at"), F.coalesce(F.to_date("retired_at"), F.lit(last).cast("date"))
-    served = hosts.where(start <= end).select("host_id", "host_name", F.explode(F.sequence(start, end)).alias("day"))
-    active = served.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    # Only days of the span are listed, however far a host's dates reach beyond it.
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+    start, end = F.greatest(F.to_date("added_at"), first), F.least(F.to_date("retired_at"), last)
+    active = hosts.where(start <= end).select("host_id", "host_name", F.explode(F.sequence(start, end)).alias("day"))
     counts = shipped.groupBy("host_id", "day").agg(F.count(F.lit(1)).alias("files"))
     found = active.join(counts, ["host_id", "day"], "left").withColumn("files", F.coalesce("files", F.lit(0)))
     return found.select("host_id", "host_name", "day", "files", (F.col("files") > 0).alias("shipped"))

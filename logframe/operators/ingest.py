@@ -248,26 +248,53 @@ def months_of_range(first_day: str, last_day: str) -> list[tuple[int, int]]:
     return months
 
 
+STAGED_SCHEMA = "stage STRING, first_day STRING, last_day STRING, finished BOOLEAN"
+
+
+def _put_in_place(staged: DataFrame, path: str, months: list[tuple[int, int]]) -> None:
+    """Make the staged rows the only ones of these months; repeating it changes nothing."""
+    write_partitioned(staged, path)
+    stored = _in_months(read_partitioned(staged.sparkSession, path), months).select("log_year", "log_month").distinct()
+    for year, month in stored.join(staged.select("log_year", "log_month").distinct(), ["log_year", "log_month"], "left_anti").collect():
+        emptied = staged.limit(0).drop("log_year", "log_month")
+        emptied.write.mode("overwrite").parquet(f"{path}/log_year={year}/log_month={month}")
+
+
+def finish_replacements(spark: SparkSession, path: str) -> None:
+    """Finish replacements that stopped while months of the table were being exchanged."""
+    ledger = f"{path}/_replacements/ledger"
+    spark.createDataFrame([], STAGED_SCHEMA).write.mode("append").parquet(ledger)
+    entries = spark.read.schema(STAGED_SCHEMA).parquet(ledger)
+    open_ones = entries.groupBy("stage", "first_day", "last_day").agg(F.max("finished").alias("finished")).where("not finished")
+    for stage in open_ones.orderBy("stage").collect():
+        staged = spark.read.schema(INGESTED).parquet(stage.stage)
+        _put_in_place(staged, path, months_of_range(stage.first_day, stage.last_day))
+        _note_replacement(spark, path, (stage.stage, stage.first_day, stage.last_day, True))
+
+
+def _note_replacement(spark: SparkSession, path: str, entry: tuple[str, str, str, bool]) -> None:
+    spark.createDataFrame([entry], STAGED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_replacements/ledger")
+
+
 def replace_date_range(rows: DataFrame, path: str, first_day: str, last_day: str) -> None:
     """Make ``rows`` the only ones in a date range of a partitioned table.
 
     Rows of other dates stay, also those in months that the range covers in
-    part. The new months are first written elsewhere in full, so a stop leaves
-    the table's rows outside the range readable and a rerun gives the same
-    table. A month that ends up without rows is emptied.
+    part. The new months are first written in full beside the table's own and
+    noted there; only then are they exchanged. If that stops halfway, the next
+    replacement puts the noted months in place before it reads the table, so
+    no row outside the range is lost. A month that ends up without rows is
+    emptied.
     """
     spark = rows.sparkSession
-    months = months_of_range(first_day, last_day)
-    stored = _in_months(read_partitioned(spark, path), months)
+    finish_replacements(spark, path)
+    stored = _in_months(read_partitioned(spark, path), months_of_range(first_day, last_day))
     inside = F.coalesce(_is_in_range(first_day, last_day), F.lit(False))
     fresh = in_date_range(rows, first_day, last_day).select(*INGESTED.fieldNames())
-    staged = materialize(stored.where(~inside).unionByName(fresh), "date-range")
-    there = {tuple(r) for r in stored.select("log_year", "log_month").distinct().collect()}
-    write_partitioned(staged, path)
-    filled = {tuple(r) for r in staged.select("log_year", "log_month").distinct().collect()}
-    for year, month in sorted(there - filled):
-        emptied = staged.limit(0).drop("log_year", "log_month")
-        emptied.write.mode("overwrite").parquet(f"{path}/log_year={year}/log_month={month}")
+    stage = f"{path}/_replacements/{uuid.uuid4().hex}"
+    stored.where(~inside).unionByName(fresh).write.parquet(stage)
+    _note_replacement(spark, path, (stage, first_day, last_day, False))
+    finish_replacements(spark, path)
 
 
 def read_range(spark: SparkSession, path: str, first_day: str, last_day: str) -> DataFrame:

@@ -43,29 +43,3 @@ def structure_logs(raw: DataFrame, text_col: str = "text", keep=()) -> DataFrame
     that are carried in front of the eleven structured columns.
     """
     return raw.select(*[F.col(c) for c in keep], *structured_columns(F.col(text_col)))
-
-
-def with_lengths(df: DataFrame, text_col: str = "text", message_col: str = "log_message") -> DataFrame:
-    """Add ``log_length`` and ``log_message_length`` as code-point counts."""
-    return df.withColumns(
-        {
-            "log_length": F.length(F.col(text_col)).cast("int"),
-            "log_message_length": F.length(F.col(message_col)).cast("int"),
-        }
-    )
-
-
-def with_time_parts(df: DataFrame, ts_col: str = "log_timestamp") -> DataFrame:
-    """Add year, month, day, hour, minute and second of ``ts_col``."""
-    ts = F.col(ts_col)
-    return df.withColumns(
-        {
-            "log_year": F.year(ts),
-            "log_month": F.month(ts),
-            "log_day": F.dayofmonth(ts),
-            "log_hour": F.hour(ts),
-            "log_minute": F.minute(ts),
-            "log_second": F.second(ts),
-        }
-    )
-

@@ -123,25 +123,30 @@ COUNT_BY_DAY_SQL = "SELECT log_day, COUNT(*) AS entries FROM log_archive GROUP B
 COUNT_BY_HOUR_SQL = "SELECT log_hour, COUNT(*) AS entries FROM log_archive GROUP BY log_hour"
 AVG_ENTRY_LENGTH_SQL = "SELECT CAST(AVG(log_length) AS DOUBLE) AS avg_length FROM log_archive"
 AVG_MESSAGE_LENGTH_SQL = "SELECT CAST(AVG(log_message_length) AS DOUBLE) AS avg_length FROM log_archive"
+# One grouped scan: each grouping set is told by its bits and labelled afterwards.
 SUMMARY_REPORT_SQL = """
-SELECT 'Total number of log entries' AS ANALYSIS, CAST(COUNT(*) AS DOUBLE) AS VALUE FROM log_archive
-UNION
-SELECT 'Total number of ' || log_level || ' log entries', COUNT(*) FROM log_archive GROUP BY log_level
-UNION
-SELECT 'Total number of log entries in ' || CAST(log_year AS VARCHAR), COUNT(*) FROM log_archive GROUP BY log_year
-UNION
-SELECT 'Total number of log entries on ' || CAST(log_month AS VARCHAR) || ' month of the year', COUNT(*)
-FROM log_archive GROUP BY log_month
-UNION
-SELECT 'Total number of log entries on ' || CAST(log_day AS VARCHAR) || ' day of the month', COUNT(*)
-FROM log_archive GROUP BY log_day
-UNION
-SELECT 'Total number of log entries on ' || CAST(log_hour AS VARCHAR) || ' hour of the day', COUNT(*)
-FROM log_archive GROUP BY log_hour
-UNION
-SELECT 'Average log entry length', AVG(log_length) FROM log_archive
-UNION
-SELECT 'Average log message length', AVG(log_message_length) FROM log_archive
+WITH grouped AS (
+  SELECT GROUPING_ID(log_level, log_year, log_month, log_day, log_hour) AS bits, log_level,
+         CAST(coalesce(log_year, log_month, log_day, log_hour) AS VARCHAR) AS part,
+         CAST(COUNT(*) AS DOUBLE) AS n, AVG(log_length) AS line_length, AVG(log_message_length) AS message_length
+  FROM log_archive
+  GROUP BY GROUPING SETS ((), (log_level), (log_year), (log_month), (log_day), (log_hour))
+), labelled AS (
+  SELECT unnest(CASE bits
+    WHEN 31 THEN [{'label': '', 'value': n}, {'label': 'entry', 'value': line_length}, {'label': 'message', 'value': message_length}]
+    WHEN 15 THEN [{'label': ' of ' || log_level, 'value': n}]
+    WHEN 23 THEN [{'label': ' in ' || part, 'value': n}]
+    WHEN 27 THEN [{'label': ' on ' || part || ' month of the year', 'value': n}]
+    WHEN 29 THEN [{'label': ' on ' || part || ' day of the month', 'value': n}]
+    WHEN 30 THEN [{'label': ' on ' || part || ' hour of the day', 'value': n}] END) AS r
+  FROM grouped
+)
+SELECT DISTINCT CASE
+    WHEN r.label = 'entry' THEN 'Average log entry length'
+    WHEN r.label = 'message' THEN 'Average log message length'
+    WHEN r.label LIKE ' of %' THEN 'Total number' || r.label || ' log entries'
+    ELSE 'Total number of log entries' || r.label END AS ANALYSIS, r.value AS VALUE
+FROM labelled
 """
 LEVEL_CALENDAR_ROLLUP_SQL = """
 SELECT log_year, log_month, log_level,

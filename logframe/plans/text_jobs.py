@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logframe.functions.english import default_word_lists
 from logframe.operators import text as tt
 from logframe.operators import search, words
 from logframe.plans.common import table
@@ -75,16 +76,24 @@ def top_words(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return words.top_words(table(spark, tables_dir, "log_archive", ["log_message"]), lexicon, stops, n=n)
 
 
-def word_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write the whole vocabulary, most frequent first, as CSV with a header;
-    return it as read back, in the same order."""
-    lexicon, stops = _word_lists(spark, tables_dir)
+def _written_word_report(spark, tables_dir, lexicon, stops, output):
     report = words.word_report(table(spark, tables_dir, "log_archive", ["log_message"]), lexicon, stops)
     out = output or work_dir(spark, "word_report")
     reports.write_report(report, out)
     return reports.read_report(spark, out, "word STRING, count BIGINT").orderBy(F.desc("count"), "word")
 
 
+def word_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the whole vocabulary, most frequent first, as CSV with a header;
+    return it as read back, in the same order."""
+    return _written_word_report(spark, tables_dir, *_word_lists(spark, tables_dir), output)
+
+
+def word_report_default_lists(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The word report of logs alone, with the library's own lemmas and stop words."""
+    return _written_word_report(spark, tables_dir, *default_word_lists(spark), output)
+
+
 def word_counts_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon, stops = _word_lists(spark, tables_dir)
     msgs = table(spark, tables_dir, "log_archive", ["log_level", "log_message"])

@@ -2,6 +2,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from logframe.operators import ingest, quality
 from logframe.sources.schemas import LOG_LINES
 
@@ -113,6 +115,25 @@ def test_replacing_a_date_range_empties_months_without_source_rows(spark, scratc
     assert _days(ingest.read_partitioned(spark, path)) == ["2023-01-05", "2023-03-10"]
 
 
+def test_a_replacement_that_stops_halfway_is_finished_by_the_next(spark, scratch, monkeypatch):
+    path = scratch + "/p"
+    ingest.write_partitioned(_day_rows(spark, ["2023-01-05", "2023-01-20", "2023-02-03", "2023-02-20"]), path)
+    new = _day_rows(spark, ["2023-01-21", "2023-02-01"])
+
+    def lost(staged, *_):
+        # As if a month had been deleted and its new files not yet moved there.
+        staged.limit(0).drop("log_year", "log_month").write.mode("overwrite").parquet(f"{path}/log_year=2023/log_month=1")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ingest, "write_partitioned", lost)
+        with pytest.raises(RuntimeError):
+            ingest.replace_date_range(new, path, "2023-01-10", "2023-02-10")
+    assert _days(ingest.read_partitioned(spark, path)) == ["2023-02-03", "2023-02-20"]
+    ingest.replace_date_range(new, path, "2023-01-10", "2023-02-10")
+    assert _days(ingest.read_partitioned(spark, path)) == ["2023-01-05", "2023-01-21", "2023-02-01", "2023-02-20"]
+
+
 def test_a_partly_written_ledger_loses_and_doubles_nothing(spark, scratch):
     lines = _lines(spark)
     loader = ingest.IncrementalLoader(spark, scratch + "/t")
