@@ -275,16 +275,21 @@ def error_bursts(lines: DataFrame, files: DataFrame, max_gap_seconds: int = 60,
     return bursts.where(F.col("errors") >= min_errors)
 
 
-def user_sessions(lines: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
-    """Sessions of each user named in log messages: lines at most
-    ``max_gap_seconds`` apart, on whatever host. A line that names several
-    users counts for each of them."""
+def named_sessions(lines: DataFrame, max_gap_seconds: int, *columns: str) -> DataFrame:
+    """Each timed line once for every user it names, with the start of the
+    session it belongs to as ``run_start``: lines of a user at most
+    ``max_gap_seconds`` apart, on whatever host."""
     named = lines.where(F.col("log_timestamp").isNotNull()).select(
-        F.explode(F.array_distinct(masking.named_users("log_message"))).alias("user_id"),
-        "log_timestamp", "file_id", "line_no", F.coalesce(parsing.is_error_class("log_level"), F.lit(False)).alias("is_error"),
+        F.explode(F.array_distinct(masking.named_users("log_message"))).alias("user_id"), "log_timestamp", "file_id", "line_no", *columns
     )
-    return with_run_start(named, "user_id", max_gap_seconds).groupBy("user_id", F.col("run_start").alias("session_start")).agg(
-        F.max("log_timestamp").alias("session_end"), F.count(F.lit(1)).alias("entries"), F.count_if("is_error").alias("errors")
+    return with_run_start(named, "user_id", max_gap_seconds)
+
+
+def user_sessions(lines: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of each user named in log messages. A line that names several
+    users counts for each of them."""
+    return named_sessions(lines, max_gap_seconds, "log_level").groupBy("user_id", F.col("run_start").alias("session_start")).agg(
+        F.max("log_timestamp").alias("session_end"), F.count(F.lit(1)).alias("entries"), F.count_if(parsing.is_error_class("log_level")).alias("errors")
     )
 
 

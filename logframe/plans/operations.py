@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logframe.functions import parsing
 from logframe.operators import analytics as an
-from logframe.operators import incidents
+from logframe.operators import incidents, patterns, shifts
 from logframe.operators.deliveries import duplicate_deliveries as duplicates
 from logframe.operators.deliveries import first_copies
 from logframe.operators.structure import structured_columns
@@ -76,6 +76,21 @@ def critical_precursors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.critical_precursors(distinct_lines(spark, tables_dir), _files(spark, tables_dir))
 
 
+def templates_failing_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error templates that occur together on a host within minutes, as rules."""
+    return patterns.templates_failing_together(distinct_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
+def template_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message templates that users' sessions go through one after another."""
+    return patterns.template_sequences(distinct_lines(spark, tables_dir))
+
+
+def error_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods of steady error rate of each service, with the change between them."""
+    return shifts.error_rate_shifts(distinct_lines(spark, tables_dir), _files(spark, tables_dir), _hosts(spark, tables_dir))
+
+
 def top_error_messages(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return an.top_error_messages(distinct_lines(spark, tables_dir), n)
 
