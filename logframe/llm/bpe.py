@@ -34,9 +34,9 @@ SPACE_BEFORE_WORD = regex.compile(r"(?= \S)", regex.V1)
 #: A space before more white space or the end; Arrow's pattern syntax.
 LOOSE_SPACE = r" (?:[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
 #: Pieces of text whose ids a task remembers.
-PIECES_KEPT = 200_000
+PIECES_KEPT = 400_000
 #: Pieces merged together in one index.
-PIECES_AT_ONCE = 50_000
+PIECES_AT_ONCE = 200_000
 #: Text encoded at once, which bounds a task's memory.
 BYTES_AT_ONCE = 4 << 20
 #: Occurrences from which on a pair is merged by array operations.
