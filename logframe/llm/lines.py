@@ -1,13 +1,13 @@
 """Removal of repeated and nearly repeated lines across a document collection.
 
 Lines are normalised (case, digits, punctuation and spacing) and fingerprinted by
-SimHash over their words. They are joined where fingerprints agree on two of five
-blocks, which every pair at most three bits apart does, or where they share one of
-several picks of two words. A pick takes the words by weighted MinHash, rare ones
-more often, so lines that differ in a few words share some pick nearly always and
-unrelated lines hardly ever. Pairs whose fingerprints are not far apart and that
-have the edit similarity asked for are linked, and one occurrence of each
-connected group of lines stays.
+SimHash in blocks: a line's words are dealt by their hashes to blocks of about
+three, and each block is the SimHash of its own words. A changed word alters only
+the blocks it is dealt to, so of lines that differ in a few words some blocks stay
+equal, wherever words were put in or left out. Lines are joined where they agree
+on a block. Pairs whose whole fingerprints are not far apart and that have the
+edit similarity asked for are linked, and one occurrence of each connected group
+of lines stays.
 
 A large family of variants of one line would give all its pairs. Each line is
 therefore first paired with a few others of its bucket, which connects such a
@@ -17,13 +17,14 @@ family, and then with every line of the bucket that is not in its group yet.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from functools import cache, partial
-from itertools import chain, combinations
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +34,15 @@ from logframe.llm.common import partitions, row_key, short_batches, text_slices,
 from logframe.llm.components import connected_components
 from logframe.sources.tables import materialize
 
-MAX_BITS = 3
-BLOCKS = 5
-#: Bits in which fingerprints of similar lines may differ; about 13 do where a fifth of the words does.
+#: Blocks that each line's fingerprint has, at least where it has so many sets of words.
+BLOCKS = 10
+#: Words in a block, about. Blocks of fewer would be equal by chance, except in lines of under SHORT words.
+BLOCK_WORDS = 3
+SHORT = 12
+#: By how much the word counts of similar lines may differ and still give equally many blocks.
+MARGIN = 0.1
+#: Bits in which whole fingerprints of similar lines may differ; about 13 do where a fifth of the words does.
 SIMILAR_BITS = 22
-#: Picks of two words for each line.
-PICKS = 12
-#: Documents from which word frequencies are taken, about. They decide which words are picked, not which lines are similar.
-FREQUENCY_DOCUMENTS = 5_000
 MIN_SIMILARITY = 0.8
 #: Edits up to which two lines are compared at first, then up to as many as they may have.
 FEW_EDITS = (12, 100, 1000)
@@ -52,6 +54,8 @@ PAIRS_AT_ONCE = 1 << 20
 #: A bucket of up to so many lines is settled by its first pairs, which are all it has.
 SMALL_BUCKET = 5
 
+#: Into how many sets a line's words may be dealt: powers of two and the numbers midway between them.
+_DEALS = np.array(sorted({base << i for base in (2, 3) for i in range(24)}))
 _MARKS = re.compile(r"[^\w ]|_")
 _DIGITS = re.compile(r"\d+")
 #: ASCII letters in lower case, each digit as 0, all else as a space.
@@ -69,20 +73,23 @@ def normalise_line(line: str) -> str:
     return " ".join(line.split())
 
 
-def _word_digests(lines: list[str], digest: Callable[[str], bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct words each line has, and the hashes of all of them in turn."""
-    words = [set(line.split(" ")) for line in lines]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    return lengths, np.frombuffer(b"".join(map(digest, chain.from_iterable(words))), np.uint64)
+def _distinct_words(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of each normalised line: the line's number and the word's hash, by line."""
+    cut = pc.split_pattern(pa.array(lines, pa.large_string()), " ")
+    words = cut.flatten().dictionary_encode()
+    digests = np.fromiter(map(xxhash.xxh64_intdigest, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
+    rows = np.repeat(np.arange(len(lines)), cut.value_lengths().to_numpy())
+    both = np.unique(rows << 32 | words.indices.to_numpy())
+    return both >> 32, digests[both & 0xFFFFFFFF]
 
 
-def line_fingerprints(lines: list[str], digest: Callable[[str], bytes] = xxhash.xxh64_digest) -> np.ndarray:
+def line_fingerprints(lines: list[str]) -> np.ndarray:
     """64-bit SimHash of each non-empty normalised line over its distinct words.
 
     Counted with repeats, one frequent word could decide every bit of a line.
-    ``digest`` gives the eight bytes of a word's hash.
     """
-    return _simhash(*_word_digests(lines, digest))
+    rows, digests = _distinct_words(lines)
+    return _simhash(np.bincount(rows, minlength=len(lines)), digests)
 
 
 def _simhash(lengths: np.ndarray, digests: np.ndarray) -> np.ndarray:
@@ -96,23 +103,29 @@ def _simhash(lengths: np.ndarray, digests: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > lengths[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
 
-def _slots(digests: np.ndarray) -> np.ndarray:
-    """The place of each word in a table of frequencies, which a few words may share."""
-    return (digests >> np.uint64(48)).astype(np.int64)
-
-
-def _word_picks(lengths: np.ndarray, digests: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """For each line, ``PICKS`` numbers that each stand for two of its words.
-
-    ``scale`` is small for rare words, which are picked more often.
-    """
-    starts, scales = np.cumsum(lengths) - lengths, scale[_slots(digests)]
-    factors = np.random.default_rng(1).integers(0, 2**63, (PICKS, 2), np.uint64) * np.uint64(2) + np.uint64(1)
-    picks = np.empty((len(lengths), PICKS), np.int64)
-    for i, pair in enumerate(factors):
-        first, second = (np.minimum.reduceat((digests * f >> np.uint64(11)) * scales, starts).view(np.uint64) for f in pair)
-        picks[:, i] = ((first * pair[0] ^ second) * pair[1]).view(np.int64)
-    return picks
+def _line_blocks(rows: np.ndarray, digests: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The distinct fingerprint blocks of each line, from its words and their number."""
+    low, high = (np.searchsorted(_DEALS, np.maximum(lengths * f / BLOCK_WORDS, 2), side="right") - 1 for f in (1 - MARGIN, 1 + MARGIN))
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for level in np.unique(np.append(low, high)).tolist():
+        sets, of_level = int(_DEALS[level]), ((low == level) | (high == level))[rows]
+        line, words = rows[of_level], digests[of_level]
+        # Few sets are dealt again by other hashes; of many, the first are enough.
+        for deal in range(-(-BLOCKS // sets)):
+            place = ((words * np.uint64(2 * (7919 * deal + sets) + 1) >> np.uint64(40)) % np.uint64(sets)).astype(np.int64)
+            used = place < BLOCKS
+            key = line[used] * BLOCKS + place[used]
+            order = np.argsort(key, kind="stable")
+            key, n = np.unique(key[order], return_counts=True)
+            if len(key):
+                full = n >= np.where(lengths[key // BLOCKS] < SHORT, BLOCK_WORDS - 1, BLOCK_WORDS)
+                found.append((key[full] // BLOCKS, _simhash(n, words[used][order])[full]))
+    line, block = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((block, line))
+    line, block = line[order], block[order]
+    new = (np.diff(line, prepend=-1) != 0) | (np.diff(block, prepend=0) != 0)
+    ends = np.searchsorted(line[new], np.arange(len(lengths) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(block[new]))
 
 
 def _has_words(line: str, least: int) -> bool:
@@ -133,34 +146,12 @@ def _line_keys(lines: list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
 
 
-def _frequencies(min_words: int):
-    """Per batch of documents, in how many lines the words of each slot stand; slot -1 counts the lines."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            lines = [line for text in batch["text"] for line in _kept_lines(text, min_words)[1]]
-            slots, n = np.unique(_slots(_word_digests(lines, xxhash.xxh64_digest)[1]), return_counts=True)
-            yield pd.DataFrame({"slot": np.append(slots, -1), "n": np.append(n, len(lines))})
-
-    return count
-
-
-def _word_scale(keyed: DataFrame, min_words: int) -> np.ndarray:
-    """For each slot, a number that is the smaller the rarer its words are in a sample of documents."""
-    share = FREQUENCY_DOCUMENTS / max(keyed.count(), 1)
-    sample = keyed.where(F.pmod("doc", F.lit(1_000_003)) <= share * 1_000_003).select("text")
-    counts = np.zeros(2**16 + 1)
-    for slot, n in sample.mapInPandas(_frequencies(min_words), "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
-        counts[slot] = n
-    return 1 / np.log(2 + counts[-1] / (counts[:-1] + 1))
-
-
-def _occurrences(min_words: int, scale: np.ndarray):
-    """Per batch of documents, where each line stands, its key, and for all but short lines its fingerprint and word picks."""
+def _occurrences(min_words: int):
+    """Per batch of documents, where each line stands, its key, and for all but short lines its fingerprint and blocks."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start, digest = 0, cache(xxhash.xxh64_digest)
+            start = 0
             for texts in text_slices(batch.column("text"), BYTES_AT_ONCE):
                 places, found = zip(*(_kept_lines(text, min_words) for text in texts.to_pylist()), strict=True) if len(texts) else ((), ())
                 rows = np.repeat(np.arange(start, start + len(texts)), [*map(len, places)])
@@ -169,40 +160,30 @@ def _occurrences(min_words: int, scale: np.ndarray):
                     continue
                 lines = [*chain(*found)]
                 keys = _line_keys(lines)
-                _, first, same = np.unique(keys, return_index=True, return_inverse=True)
-                distinct = [lines[i] for i in first.tolist()]
-                short = ~np.fromiter((_has_words(line, min_words) for line in distinct), bool, len(distinct))
-                words = _word_digests(distinct, digest)
-                prints, none = _simhash(*words)[same], short[same]
-                # Picks are needed once for a line, so only its first occurrence here has them.
-                picked = np.zeros(len(lines), bool)
-                picked[first[~short]] = True
-                ends = np.append(0, np.cumsum(picked * PICKS)).astype(np.int32)
-                flat = pa.array(_word_picks(*words, scale)[same[picked]].ravel())
-                picks = pa.ListArray.from_arrays(pa.array(ends), flat)
+                # Only the first occurrence here of each line that is long enough has a fingerprint.
+                first = np.sort(np.unique(keys, return_index=True)[1]).tolist()
+                long = np.array([i for i in first if _has_words(lines[i], min_words)], np.int64)
+                at = np.full(len(lines), -1)
+                at[long] = np.arange(len(long))
+                row_of, digests = _distinct_words([lines[i] for i in long.tolist()])
+                lengths = np.bincount(row_of, minlength=len(long))
+                prints = pa.array(_simhash(lengths, digests) if len(long) else [], pa.int64())
+                picked = pa.array(at, mask=at < 0)
                 docs, order = (batch.column(name).take(pa.array(rows)) for name in ("doc", "id_order"))
-                yield pa.RecordBatch.from_arrays([pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), pa.array(prints, mask=none), picks, order], ["line", "doc", "at", "fp", "picks", "id_order"])
+                columns = [pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), prints.take(picked), _line_blocks(row_of, digests, lengths).take(picked), order]
+                yield pa.RecordBatch.from_arrays(columns, ["line", "doc", "at", "fp", "blocks", "id_order"])
 
     return find
 
 
-def _line_texts(min_words: int):
-    """Per batch of documents, the key and the normalised form of each line."""
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            lines = [line for text in batch["text"] for line in _kept_lines(text, min_words)[1]]
-            yield pd.DataFrame({"line": _line_keys(lines), "words": lines})
-
-    return find
-
-
-def _block_masks() -> list[int]:
-    """Bit masks of each choice of as many blocks as all close pairs agree on."""
-    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
-    parts = [sum(1 << b for b in range(lo, hi)) for lo, hi in zip(edges, edges[1:], strict=False)]
-    masks = map(sum, combinations(parts, BLOCKS - MAX_BITS))
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def _line_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The normalised lines at the positions ``at`` of each text, under their keys ``lines``."""
+    for batch in batches:
+        found = []
+        for text, places, keys in zip(batch["text"], batch["at"], batch["lines"], strict=True):
+            lines = text.split("\n")
+            found += [(key, normalise_line(lines[at])) for at, key in zip(places, keys, strict=True)]
+        yield pd.DataFrame(found, columns=["line", "words"])
 
 
 def _bucket_columns(batches: Iterator[pa.RecordBatch], *order: str) -> list[np.ndarray] | None:
@@ -221,7 +202,8 @@ def _close_pairs(line: np.ndarray, fp: np.ndarray, rows: np.ndarray, others: np.
 
 
 def _first_pairs(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Close pairs of lines that stand 1, 2, 3, 4, 8, 16 and so on apart in their bucket.
+    """Close pairs of lines that stand 1, 2, 3, 4, 8, 16 and so on apart in their bucket,
+    then the lines of larger buckets, whose other pairs are still to be looked at.
 
     Lines stand in the order of their fingerprints. A large family gives pairs
     in proportion to its size times the logarithm of it.
@@ -230,12 +212,17 @@ def _first_pairs(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     if columns is None:
         return
     bucket, line, fp = columns
-    left = np.searchsorted(bucket, bucket, side="right") - np.arange(len(bucket))
+    ends = np.append(np.flatnonzero(np.diff(bucket)) + 1, len(bucket))
+    sizes = np.diff(ends, prepend=0)
+    left = np.repeat(ends, sizes) - np.arange(len(bucket))
     rows, apart = np.flatnonzero(left > 1), 1
     while len(rows):
-        yield _close_pairs(line, fp, rows, rows + apart, max_bits)
+        pairs = _close_pairs(line, fp, rows, rows + apart, max_bits)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(pairs), pa.int64()), *pairs.columns], ["bucket", "a", "b"])
         apart = apart + 1 if apart < SMALL_BUCKET - 1 else 2 * apart
         rows = rows[left[rows] > apart]
+    large = np.repeat(sizes > SMALL_BUCKET, sizes)
+    yield pa.RecordBatch.from_arrays([pa.array(column[large]) for column in columns], ["bucket", "a", "b"])
 
 
 def _pairs_between_groups(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,28 +243,24 @@ def _pairs_between_groups(max_bits: int, batches: Iterator[pa.RecordBatch]) -> I
         yield _close_pairs(line, fp, np.repeat(part, n), np.repeat(others[part], n) + within, max_bits)
 
 
-def _in_buckets(lines: DataFrame) -> DataFrame:
-    """``lines`` once for each choice of blocks, with the bucket of their fingerprint there, and once for each of their word picks, if they have any."""
-    buckets = F.array(*[F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m))) for i, m in enumerate(_block_masks())])
-    if "picks" in lines.columns:
-        buckets = F.concat(buckets, "picks")
-    return lines.select(F.explode(buckets).alias("bucket"), *[c for c in lines.columns if c != "picks"])
+def first_close_lines(lines: DataFrame, max_bits: int = SIMILAR_BITS) -> tuple[DataFrame, DataFrame]:
+    """Pairs and buckets of ``lines (line, fp, blocks)``.
 
-
-def first_close_fingerprints(lines: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Some pairs ``(a, b)`` of ``lines (line, fp)``, perhaps with ``picks``, in one bucket and
-    at most ``max_bits`` apart, enough to connect most groups."""
-    dealt = _in_buckets(lines).repartition(partitions(lines.sparkSession), "bucket")
-    return dealt.mapInArrow(partial(_first_pairs, max_bits), "a long, b long").distinct()
+    The pairs ``(a, b)`` agree on a block and are at most ``max_bits`` apart;
+    they are enough to connect most groups. The buckets ``(bucket, line, fp)``
+    are those that may hold further pairs.
+    """
+    dealt = lines.select(F.explode("blocks").alias("bucket"), "line", "fp").repartition(partitions(lines.sparkSession), "bucket")
+    found = materialize(dealt.mapInArrow(partial(_first_pairs, max_bits), "bucket long, a long, b long"), "lines")
+    pairs = found.where("bucket IS NULL").select("a", "b").distinct()
+    return pairs, found.where("bucket IS NOT NULL").select("bucket", F.col("a").alias("line"), F.col("b").alias("fp"))
 
 
-def other_close_fingerprints(lines: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """All pairs ``(a, b)`` of ``lines (line, fp, root)``, perhaps with ``picks``, in one bucket,
-    at most ``max_bits`` apart and in different groups, but for those of small buckets, which are among the first pairs."""
-    placed = _in_buckets(lines).select("bucket", "line", "fp", "root")
-    mixed = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    open_buckets = mixed.where((F.col("n") > SMALL_BUCKET) & (F.col("low") < F.col("high"))).select("bucket")
-    dealt = placed.join(open_buckets, "bucket", "left_semi").repartition(partitions(lines.sparkSession), "bucket")
+def other_close_lines(buckets: DataFrame, max_bits: int = SIMILAR_BITS) -> DataFrame:
+    """All pairs ``(a, b)`` of ``buckets (bucket, line, fp, root)`` in one bucket, at most ``max_bits`` apart and in different groups."""
+    mixed = buckets.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    placed = buckets.select("bucket", "line", "fp", "root").join(mixed, "bucket", "left_semi")
+    dealt = placed.repartition(partitions(buckets.sparkSession), "bucket")
     return dealt.mapInArrow(partial(_pairs_between_groups, max_bits), "a long, b long").distinct()
 
 
@@ -311,28 +294,29 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_
     order = F.coalesce("doc_id", F.lit(2**63 - 1))
     keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc"), order.alias("id_order"), "text")
     place = F.struct("id_order", "doc", "at")
-    found = _occurrences(min_words, _word_scale(keyed, min_words))
-    seen = materialize(keyed.mapInArrow(found, "line long, doc long, at int, fp long, picks array<long>, id_order long"), "lines")
-    lines = materialize(seen.groupBy("line").agg(F.first("fp").alias("fp"), F.max("picks").alias("picks"), F.min(place).alias("first"), F.max(place).alias("last")), "lines")
+    seen = materialize(keyed.mapInArrow(_occurrences(min_words), "line long, doc long, at int, fp long, blocks array<long>, id_order long"), "lines")
+    lines = seen.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    long_lines = seen.where("fp IS NOT NULL").select("line", "fp", "blocks").dropDuplicates(["line"])
 
     def links(close: DataFrame) -> DataFrame:
-        """The similar ones of some pairs, whose lines are read again from their first documents."""
+        """The similar ones of some pairs, whose lines are read again from the first documents that have them."""
         pairs = materialize(close, "lines")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-        owners = lines.join(wanted, "line", "left_semi").select(F.col("first.doc").alias("doc")).distinct()
-        reread = keyed.join(owners, "doc", "left_semi").mapInPandas(_line_texts(min_words), "line long, words string")
-        words = materialize(reread.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("words").alias("words")), "lines")
+        first = seen.join(wanted, "line", "left_semi").groupBy("line").agg(F.min(place).alias("first"))
+        owners = first.groupBy("first.doc").agg(F.collect_list(F.struct("first.at", "line")).alias("places"))
+        reread = keyed.join(owners, "doc").select("text", F.col("places.at").alias("at"), F.col("places.line").alias("lines"))
+        words = materialize(reread.mapInPandas(_line_texts, "line long, words string").dropDuplicates(["line"]), "lines")
         return _similar(pairs, words, min_similarity)
 
-    long_lines = lines.where("fp IS NOT NULL").select("line", "fp", "picks")
-    groups = connected_components(links(first_close_fingerprints(long_lines, SIMILAR_BITS))).withColumnRenamed("node", "line")
-    marked = long_lines.join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
-    more = links(other_close_fingerprints(marked, SIMILAR_BITS))
+    pairs, buckets = first_close_lines(long_lines)
+    groups = connected_components(links(pairs)).withColumnRenamed("node", "line")
+    marked = buckets.join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    more = links(other_close_lines(marked))
     roots = connected_components(groups.select(F.col("line").alias("a"), F.col("root").alias("b")).union(more)).withColumnRenamed("node", "line")
     grouped = lines.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.max("last").alias("end")).where("kept <> end")
     repeated = grouped.join(kept, "root").select("line", "kept")
-    gone = seen.drop("picks").join(repeated, "line").where(place != F.col("kept"))
+    gone = seen.select("line", "doc", "at", "id_order").join(repeated, "line").where(place != F.col("kept"))
     return gone.groupBy("doc").agg(F.collect_set("at").alias("dropped"))
 
 
@@ -356,8 +340,9 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     Lines end at a line feed. Lines are equal when their normalised forms are;
     they are similar when at most 1 - ``min_similarity`` of the longer one's
     characters must be edited. Similar lines are looked for among those that
-    share words, so a few that differ in nearly every word are missed. Lines of under ``min_words`` words go only where they are equal, and
-    blank lines, rules and bare numbers stay. Of each connected group one occurrence stays in the collection.
+    agree on a fingerprint block, so a few that differ in many words are missed.
+    Lines of under ``min_words`` words go only where they are equal, and blank
+    lines, rules and bare numbers stay. Of each connected group one occurrence stays in the collection.
     Rows equal in doc_id and text count as one document and all change alike.
     Null texts stay null, and a text may end up empty. ``count_column`` names
     a column to add with the number of lines taken out.
