@@ -39,6 +39,8 @@ BLOCKS = 10
 #: Words in a block, about. Blocks of fewer would be equal by chance, except in lines of under SHORT words.
 BLOCK_WORDS = 3
 SHORT = 12
+#: Lines of more words share so much of a language's vocabulary that pairs of neighbouring words stand in for words.
+LONG = 64
 #: By how much the word counts of similar lines may differ and still give equally many blocks.
 MARGIN = 0.1
 #: Bits in which whole fingerprints of similar lines may differ; about 13 do where a fifth of the words does.
@@ -73,14 +75,28 @@ def normalise_line(line: str) -> str:
     return " ".join(line.split())
 
 
-def _distinct_words(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of each normalised line: the line's number and the word's hash, by line."""
+def _words(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All words of normalised lines in turn: the line's number and the word's hash."""
     cut = pc.split_pattern(pa.array(lines, pa.large_string()), " ")
     words = cut.flatten().dictionary_encode()
     digests = np.fromiter(map(xxhash.xxh64_intdigest, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
-    rows = np.repeat(np.arange(len(lines)), cut.value_lengths().to_numpy())
-    both = np.unique(rows << 32 | words.indices.to_numpy())
-    return both >> 32, digests[both & 0xFFFFFFFF]
+    return np.repeat(np.arange(len(lines)), cut.value_lengths().to_numpy()), digests[words.indices.to_numpy()]
+
+
+def _distinct(rows: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash once for each line, by line."""
+    # 36 bits of a hash tell the words of one line apart.
+    key = rows.astype(np.uint64) << np.uint64(36) | digests.view(np.uint64) >> np.uint64(28)
+    order = np.argsort(key)
+    first = order[np.diff(key[order], prepend=~key[order[:1]]) != 0]
+    return rows[first], digests[first]
+
+
+def _word_pairs(rows: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_words``, for each two neighbouring words of a line."""
+    both = (digests[:-1] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(1)) ^ digests[1:]
+    inside = rows[1:] == rows[:-1]
+    return rows[1:][inside], both[inside]
 
 
 def line_fingerprints(lines: list[str]) -> np.ndarray:
@@ -88,7 +104,7 @@ def line_fingerprints(lines: list[str]) -> np.ndarray:
 
     Counted with repeats, one frequent word could decide every bit of a line.
     """
-    rows, digests = _distinct_words(lines)
+    rows, digests = _distinct(*_words(lines))
     return _simhash(np.bincount(rows, minlength=len(lines)), digests)
 
 
@@ -103,8 +119,14 @@ def _simhash(lengths: np.ndarray, digests: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > lengths[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
 
-def _line_blocks(rows: np.ndarray, digests: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """The distinct fingerprint blocks of each line, from its words and their number."""
+def _line_blocks(rows: np.ndarray, digests: np.ndarray, lines: int) -> pa.Array:
+    """The distinct fingerprint blocks of each line, from all its words in turn."""
+    counts = np.bincount(rows, minlength=lines)
+    few, many = (counts <= LONG * (1 + MARGIN))[rows], (counts > LONG * (1 - MARGIN))[rows]
+    pair_rows, pairs = _word_pairs(rows[many], digests[many])
+    # Pairs are dealt as if they were the words of further lines.
+    rows, digests = _distinct(np.append(rows[few], pair_rows + lines), np.append(digests[few], pairs))
+    lengths = np.bincount(rows, minlength=2 * lines)
     low, high = (np.searchsorted(_DEALS, np.maximum(lengths * f / BLOCK_WORDS, 2), side="right") - 1 for f in (1 - MARGIN, 1 + MARGIN))
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     for level in np.unique(np.append(low, high)).tolist():
@@ -121,11 +143,9 @@ def _line_blocks(rows: np.ndarray, digests: np.ndarray, lengths: np.ndarray) ->
                 full = n >= np.where(lengths[key // BLOCKS] < SHORT, BLOCK_WORDS - 1, BLOCK_WORDS)
                 found.append((key[full] // BLOCKS, _simhash(n, words[used][order])[full]))
     line, block = map(np.concatenate, zip(*found, strict=True))
-    order = np.lexsort((block, line))
-    line, block = line[order], block[order]
-    new = (np.diff(line, prepend=-1) != 0) | (np.diff(block, prepend=0) != 0)
-    ends = np.searchsorted(line[new], np.arange(len(lengths) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(block[new]))
+    line, block = _distinct(line % max(lines, 1), block)
+    ends = np.searchsorted(line, np.arange(lines + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(block))
 
 
 def _has_words(line: str, least: int) -> bool:
@@ -165,12 +185,12 @@ def _occurrences(min_words: int):
                 long = np.array([i for i in first if _has_words(lines[i], min_words)], np.int64)
                 at = np.full(len(lines), -1)
                 at[long] = np.arange(len(long))
-                row_of, digests = _distinct_words([lines[i] for i in long.tolist()])
-                lengths = np.bincount(row_of, minlength=len(long))
-                prints = pa.array(_simhash(lengths, digests) if len(long) else [], pa.int64())
+                words = _words([lines[i] for i in long.tolist()])
+                row_of, digests = _distinct(*words)
+                prints = pa.array(_simhash(np.bincount(row_of), digests) if len(long) else [], pa.int64())
                 picked = pa.array(at, mask=at < 0)
                 docs, order = (batch.column(name).take(pa.array(rows)) for name in ("doc", "id_order"))
-                columns = [pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), prints.take(picked), _line_blocks(row_of, digests, lengths).take(picked), order]
+                columns = [pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), prints.take(picked), _line_blocks(*words, len(long)).take(picked), order]
                 yield pa.RecordBatch.from_arrays(columns, ["line", "doc", "at", "fp", "blocks", "id_order"])
 
     return find
