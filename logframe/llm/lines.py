@@ -46,8 +46,8 @@ MARGIN = 0.1
 #: Bits in which whole fingerprints of similar lines may differ; about 13 do where a fifth of the words does.
 SIMILAR_BITS = 22
 MIN_SIMILARITY = 0.8
-#: Edits up to which two lines are compared at first, then up to as many as they may have.
-FEW_EDITS = (12, 100, 1000)
+#: Edits up to which two lines are compared in turn, then up to as many as they may have. Each step costs in proportion.
+FEW_EDITS = (12, 24, 48, 96, 200, 500, 1000)
 #: Shorter lines (headings, list marks) are alike by chance, so only equal ones are repeated.
 MIN_WORDS = 4
 #: Text whose lines are fingerprinted at once, and pairs compared at once; both bound a task's memory.
