@@ -8,11 +8,12 @@ with map-side partial aggregation, which also absorbs hot words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logframe.operators import text as tt
 from logframe.operators.joins import spread
+from logframe.sources.tables import materialize
 
 
 def message_weights(df: DataFrame, text_col: str = "log_message", dims=()) -> DataFrame:
@@ -87,16 +88,40 @@ def bigram_counts(df: DataFrame, lexicon, stop_words, text_col: str = "log_messa
     return bigrams.groupBy("bigram").agg(F.sum("weight").cast("long").alias("count"))
 
 
+def pairs_of_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All word pairs ``(word_a, word_b, entries)`` of distinct ``sets (set, words, weight)``.
+
+    A word of a single set has all its pairs there, so the first table's counts
+    are complete. The second one's pairs, of words that several sets hold, are
+    still to be added up. Each word is paired in a row of its own, so no row
+    holds all pairs of a long set.
+    """
+    placed = sets.select("set", F.explode("words").alias("word"))
+    several = placed.groupBy("word").count().where(F.col("count") > 1)
+    shared = placed.join(several, "word", "left_semi").groupBy("set").agg(F.array_sort(F.collect_list("word")).alias("shared"))
+    none = F.array().cast("array<string>")
+    marked = sets.join(shared, "set", "left").withColumn("shared", F.coalesce("shared", none))
+    split = materialize(marked.select("weight", "shared", F.array_except("words", "shared").alias("own")), "word-sets")
+
+    def paired(words: str, others: Column) -> DataFrame:
+        """Each of the sorted ``words`` with the later ones and with ``others``."""
+        first = split.select("weight", "own", "shared", F.posexplode(words).alias("at", "word"))
+        later = F.slice(words, F.col("at") + 2, F.size(words))
+        pairs = first.select("weight", "word", F.explode(F.concat(later, others)).alias("other"))
+        return pairs.select(F.least("word", "other").alias("word_a"), F.greatest("word", "other").alias("word_b"), F.col("weight").alias("entries"))
+
+    return paired("own", F.col("shared")), paired("shared", none)
+
+
 def word_cooccurrence(df: DataFrame, lexicon, stop_words, text_col: str = "log_message") -> DataFrame:
     """``(word_a, word_b, entries)``: distinct entries holding both words.
 
-    Each word of a message is paired with the later words of its sorted word
-    set, one word a row, so no row holds all pairs of a long message.
+    Messages with the same words are counted as one word set, and only pairs
+    that several sets may hold are shuffled.
     """
     weighted = entry_weights(df, text_col)
     toks = weighted_tokens(weighted, lexicon, stop_words, text_col, message_key=True)
-    sets = toks.groupBy("msg_key", "weight").agg(F.array_sort(F.collect_set("token")).alias("words"))
-    first = sets.select("weight", "words", F.posexplode("words").alias("at", "word_a"))
-    later = F.slice("words", F.col("at") + 2, F.size("words"))
-    pairs = first.select("weight", "word_a", F.explode(later).alias("word_b"))
-    return pairs.groupBy("word_a", "word_b").agg(F.sum("weight").cast("long").alias("entries"))
+    per_message = toks.groupBy("msg_key", "weight").agg(F.array_sort(F.collect_set("token")).alias("words"))
+    distinct = per_message.where(F.size("words") > 1).groupBy("words").agg(F.sum("weight").cast("long").alias("weight"))
+    complete, parts = pairs_of_sets(materialize(distinct.withColumn("set", F.monotonically_increasing_id()), "word-sets"))
+    return complete.union(parts.groupBy("word_a", "word_b").agg(F.sum("entries").cast("long").alias("entries")))

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from logframe.operators import words
 from logframe.plans import text_jobs
 
 
@@ -34,15 +35,23 @@ def test_cooccurrence_and_document_frequency(spark, entries):
     d, copies, seqs = entries
     pairs, docs = Counter(), Counter()
     for sents in seqs.values():
-        words = sorted({t for toks in sents.values() for _, t in toks})
-        docs.update(words)
-        pairs.update(combinations(words, 2))
+        found = sorted({t for toks in sents.values() for _, t in toks})
+        docs.update(found)
+        pairs.update(combinations(found, 2))
     got = {(r.word_a, r.word_b): r.entries for r in text_jobs.word_cooccurrence(spark, d).collect()}
     assert got == dict(pairs)
     freq = {r.word: r.entries for r in text_jobs.word_document_frequency(spark, d).collect()}
     assert freq == dict(docs)
 
 
+def test_only_pairs_of_shared_words_are_left_to_add_up(spark):
+    sets = [(0, ["a", "b", "x"], 2), (1, ["a", "b", "c", "y"], 3), (2, ["p", "q"], 1)]
+    complete, parts = words.pairs_of_sets(spark.createDataFrame(sets, "set LONG, words ARRAY<STRING>, weight LONG"))
+    assert sorted(map(tuple, parts.collect())) == [("a", "b", 2), ("a", "b", 3)]
+    expected = [("a", "c", 3), ("a", "x", 2), ("a", "y", 3), ("b", "c", 3), ("b", "x", 2), ("b", "y", 3), ("c", "y", 3), ("p", "q", 1)]
+    assert sorted(map(tuple, complete.collect())) == expected
+
+
 def test_keywords_by_level_and_counts(spark, data_dir):
     import hashlib
 
