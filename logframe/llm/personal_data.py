@@ -39,8 +39,6 @@ _CUES = r"(?i)(?:tel|phone|call|fax|mobile|card|visa|mail|contact|write|host|ser
 #: Characters before a span that count as its context.
 CONTEXT = 16
 
-#: Documents the trees are fitted on at most, about.
-TRAINING_DOCUMENTS = 20_000
 TREES, DEPTH = 8, 3
 #: The share of rewritten spans among selected proposals that the threshold must keep.
 PRECISION = 0.98
@@ -224,19 +222,17 @@ class SpanModel:
 
 
 def train(docs: DataFrame) -> SpanModel | None:
-    """Fit on a bounded sample of documents; None where no proposal, or only one label, is found.
+    """Fit on all documents; None where no proposal, or only one label, is found.
 
     Rule-based spans rewritten so that the rules miss them are the positive
     examples, proposals that overlap no rule-based span the negative ones.
     Equal feature rows are counted first, so the trees see one weighted row for
     each. A fifth of the documents is kept out to calibrate the threshold.
     """
-    total = docs.count()
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = docs.where(F.col("text").isNotNull() & (chance <= TRAINING_DOCUMENTS / max(total, 1))).select("text", (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0).alias("held"))
+    texts = docs.where(F.col("text").isNotNull()).select("text", (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0).alias("held"))
     text = F.col("text")
-    made = sample.select("held", F.lit(1.0).alias("label"), F.explode(_made_examples(text)).alias("span"))
-    found = sample.select("held", rule_spans(text).alias("known"), F.explode(proposals(text)).alias("span"))
+    made = texts.select("held", F.lit(1.0).alias("label"), F.explode(_made_examples(text)).alias("span"))
+    found = texts.select("held", rule_spans(text).alias("known"), F.explode(proposals(text)).alias("span"))
     others = found.where(~F.exists("known", lambda k: _overlaps(k, F.col("span")))).select("held", F.lit(0.0).alias("label"), "span")
     examples = made.union(others).select("held", "label", *[F.col(f"span.{f}").alias(f) for f in FEATURES])
     every = materialize(examples.groupBy("held", "label", *FEATURES).count().coalesce(1), "spans")

@@ -211,6 +211,15 @@ def test_spans_that_the_rules_miss_are_added(spark):
     assert got == {400: [(9, 0, 28)], 401: [(12, 3, 26)], 402: [(9, 2, 28), (29, 2, 48)], 403: [(9, 2, 25), (25, 2, 41)]}
 
 
+def test_spans_are_learned_from_every_document(spark):
+    texts = [f"write to {w}@mail.example or take part {i}-{i}-{i} of 1234567{i}" for i, w in enumerate(WORDS[:40])]
+    few = _docs(spark, texts).select("text")
+    many = few.union(spark.range(400_000).select(F.lit("nothing here").alias("text")))
+    alone, among = personal_data.train(few), personal_data.train(many)
+    assert among is not None and among.threshold == alone.threshold
+    assert [(str(root), weight) for root, weight in among.trees] == [(str(root), weight) for root, weight in alone.trees]
+
+
 # token ids
 
 
