@@ -12,6 +12,8 @@ of lines stays.
 A large family of variants of one line would give all its pairs. Each line is
 therefore first paired with a few others of its bucket, which connects such a
 family, and then with every line of the bucket that is not in its group yet.
+Lines of one language agree on many blocks of its frequent words. In the second
+step four times as many bits and the lengths of lines tell those apart.
 """
 
 from __future__ import annotations
@@ -45,6 +47,10 @@ LONG = 64
 MARGIN = 0.1
 #: Bits in which whole fingerprints of similar lines may differ; about 13 do where a fifth of the words does.
 SIMILAR_BITS = 22
+#: The same for the fingerprint with its further bits, 256 in all. Their number strays less, so the limit is closer to it.
+SIMILAR_WIDE_BITS = 77
+#: Further 64-bit parts of a fingerprint, and the odd numbers that make new hashes of the words for them.
+WIDE = {"fp1": 0x9E3779B97F4A7C15, "fp2": 0xBF58476D1CE4E5B9, "fp3": 0x94D049BB133111EB}
 MIN_SIMILARITY = 0.8
 #: Edits up to which two lines are compared in turn, then up to as many as they may have. Each step costs in proportion.
 FEW_EDITS = (12, 24, 48, 96, 200, 500, 1000)
@@ -119,6 +125,12 @@ def _simhash(lengths: np.ndarray, digests: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > lengths[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
 
+def _wide_parts(lengths: np.ndarray, digests: np.ndarray) -> list[np.ndarray]:
+    """The further parts of the fingerprints that ``_simhash`` begins."""
+    mixed = ((digests ^ digests >> np.uint64(32)) * np.uint64(factor) for factor in WIDE.values())
+    return [_simhash(lengths, m ^ m >> np.uint64(29)) for m in mixed]
+
+
 def _line_blocks(rows: np.ndarray, digests: np.ndarray, lines: int) -> pa.Array:
     """The distinct fingerprint blocks of each line, from all its words in turn."""
     counts = np.bincount(rows, minlength=lines)
@@ -187,15 +199,21 @@ def _occurrences(min_words: int):
                 at[long] = np.arange(len(long))
                 words = _words([lines[i] for i in long.tolist()])
                 row_of, digests = _distinct(*words)
-                prints = pa.array(_simhash(np.bincount(row_of), digests) if len(long) else [], pa.int64())
+                counts = np.bincount(row_of)
+                prints = [_simhash(counts, digests), *_wide_parts(counts, digests)] if len(long) else [[]] * (1 + len(WIDE))
+                chars = pa.array([len(lines[i]) for i in long.tolist()], pa.int32())
                 picked = pa.array(at, mask=at < 0)
                 docs, order = (batch.column(name).take(pa.array(rows)) for name in ("doc", "id_order"))
-                columns = [pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), prints.take(picked), _line_blocks(*words, len(long)).take(picked), order]
-                yield pa.RecordBatch.from_arrays(columns, ["line", "doc", "at", "fp", "blocks", "id_order"])
+                columns = [pa.array(keys), docs, pa.array([*chain(*places)], pa.int32()), _line_blocks(*words, len(long)).take(picked), order]
+                columns += [chars.take(picked), *(pa.array(part, pa.int64()).take(picked) for part in prints)]
+                yield pa.RecordBatch.from_arrays(columns, ["line", "doc", "at", "blocks", "id_order", "chars", "fp", *WIDE])
 
     return find
 
 
+_OCCURRENCE = ", ".join(["line long, doc long, at int, blocks array<long>, id_order long, chars int, fp long", *(f"{part} long" for part in WIDE)])
+
+
 def _line_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The normalised lines at the positions ``at`` of each text, under their keys ``lines``."""
     for batch in batches:
@@ -245,12 +263,19 @@ def _first_pairs(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     yield pa.RecordBatch.from_arrays([pa.array(column[large]) for column in columns], ["bucket", "a", "b"])
 
 
-def _pairs_between_groups(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _may_be_similar(chars: np.ndarray, prints: list[np.ndarray], rows: np.ndarray, others: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Which pairs neither their lengths nor their whole fingerprints rule out."""
+    longest = np.maximum(chars[rows], chars[others])
+    fit = np.abs(chars[rows] - chars[others]) <= longest * (1 - min_similarity) + 1e-9
+    return fit & (sum(np.bitwise_count((part[rows] ^ part[others]).view(np.uint64)).astype(int) for part in prints) <= SIMILAR_WIDE_BITS)
+
+
+def _pairs_between_groups(max_bits: int, min_similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All close pairs of lines in one bucket that are in different groups."""
     columns = _bucket_columns(batches, "bucket", "root")
     if columns is None:
         return
-    bucket, line, fp, root = columns
+    bucket, line, fp, root, *details = columns
     places = np.arange(len(bucket))
     changes = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(root) != 0)) + 1
     others = np.append(changes, len(bucket))[np.searchsorted(changes, places, side="right")]
@@ -260,7 +285,13 @@ def _pairs_between_groups(max_bits: int, batches: Iterator[pa.RecordBatch]) -> I
     for part in np.split(rows, np.flatnonzero(np.diff(runs)) + 1):
         n = left[part]
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        yield _close_pairs(line, fp, np.repeat(part, n), np.repeat(others[part], n) + within, max_bits)
+        a, b = np.repeat(part, n), np.repeat(others[part], n) + within
+        if details:
+            near = np.bitwise_count((fp[a] ^ fp[b]).view(np.uint64)) <= max_bits
+            a, b = a[near], b[near]
+            near = _may_be_similar(details[0], [fp, *details[1:]], a, b, min_similarity)
+            a, b = a[near], b[near]
+        yield _close_pairs(line, fp, a, b, max_bits)
 
 
 def first_close_lines(lines: DataFrame, max_bits: int = SIMILAR_BITS) -> tuple[DataFrame, DataFrame]:
@@ -276,12 +307,18 @@ def first_close_lines(lines: DataFrame, max_bits: int = SIMILAR_BITS) -> tuple[D
     return pairs, found.where("bucket IS NOT NULL").select("bucket", F.col("a").alias("line"), F.col("b").alias("fp"))
 
 
-def other_close_lines(buckets: DataFrame, max_bits: int = SIMILAR_BITS) -> DataFrame:
-    """All pairs ``(a, b)`` of ``buckets (bucket, line, fp, root)`` in one bucket, at most ``max_bits`` apart and in different groups."""
+def other_close_lines(buckets: DataFrame, max_bits: int = SIMILAR_BITS, details: DataFrame | None = None, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """All pairs ``(a, b)`` of ``buckets (bucket, line, fp, root)`` in one bucket, at most ``max_bits`` apart and in different groups.
+
+    With ``details (line, chars, fp1, fp2, fp3)``, each line's length and the
+    further parts of its fingerprint, pairs that these rule out are left out.
+    """
     mixed = buckets.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
     placed = buckets.select("bucket", "line", "fp", "root").join(mixed, "bucket", "left_semi")
+    if details is not None:
+        placed = placed.join(details.select("line", "chars", *WIDE), "line").select("bucket", "line", "fp", "root", "chars", *WIDE)
     dealt = placed.repartition(partitions(buckets.sparkSession), "bucket")
-    return dealt.mapInArrow(partial(_pairs_between_groups, max_bits), "a long, b long").distinct()
+    return dealt.mapInArrow(partial(_pairs_between_groups, max_bits, min_similarity), "a long, b long").distinct()
 
 
 def _similar(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
@@ -314,7 +351,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_
     order = F.coalesce("doc_id", F.lit(2**63 - 1))
     keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc"), order.alias("id_order"), "text")
     place = F.struct("id_order", "doc", "at")
-    seen = materialize(keyed.mapInArrow(_occurrences(min_words), "line long, doc long, at int, fp long, blocks array<long>, id_order long"), "lines")
+    seen = materialize(keyed.mapInArrow(_occurrences(min_words), _OCCURRENCE), "lines")
     lines = seen.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     long_lines = seen.where("fp IS NOT NULL").select("line", "fp", "blocks").dropDuplicates(["line"])
 
@@ -331,7 +368,8 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_
     pairs, buckets = first_close_lines(long_lines)
     groups = connected_components(links(pairs)).withColumnRenamed("node", "line")
     marked = buckets.join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
-    more = links(other_close_lines(marked))
+    details = seen.where("fp IS NOT NULL").select("line", "chars", *WIDE).dropDuplicates(["line"])
+    more = links(other_close_lines(marked, details=details, min_similarity=min_similarity))
     roots = connected_components(groups.select(F.col("line").alias("a"), F.col("root").alias("b")).union(more)).withColumnRenamed("node", "line")
     grouped = lines.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.max("last").alias("end")).where("kept <> end")

@@ -129,6 +129,21 @@ def test_two_steps_of_pairing_connect_all_close_fingerprints(spark):
     assert lines.other_close_lines(one_group, 3).count() == 0
 
 
+def test_lines_that_share_frequent_words_are_told_apart(spark):
+    rng = random.Random(8)
+    # Made-up lines: a few frequent words in each, the rest rare ones.
+    made = [" ".join(["the", "of", "and", "to"] + ["".join(rng.choices("bdgklmnprst", k=7)) for _ in range(8)]) for _ in range(600)]
+    made += [f"{line} more" for line in made[:20]]
+    texts = spark.createDataFrame(list(enumerate(made)), "doc long, text string").withColumn("id_order", F.col("doc"))
+    rows = texts.mapInArrow(lines._occurrences(4), lines._OCCURRENCE).cache()
+    buckets = rows.select(F.explode("blocks").alias("bucket"), "line", "fp").withColumn("root", F.col("line"))
+    close = lines.other_close_lines(buckets).count()
+    told = {tuple(r) for r in lines.other_close_lines(buckets, details=rows).collect()}
+    keys = {r.doc: r.line for r in rows.collect()}
+    assert {tuple(sorted((keys[i], keys[600 + i]))) for i in range(20)} <= told
+    assert len(told) < close / 5
+
+
 # benchmark items
 
 
