@@ -34,6 +34,7 @@ from pyspark.sql.functions import pandas_udf
 
 from logframe.llm.common import partitions, row_key, short_batches, text_slices, unused_name
 from logframe.llm.components import connected_components
+from logframe.llm.edits import within_edits
 from logframe.sources.tables import materialize
 
 #: Blocks that each line's fingerprint has, at least where it has so many sets of words.
@@ -52,13 +53,13 @@ SIMILAR_WIDE_BITS = 77
 #: Further 64-bit parts of a fingerprint, and the odd numbers that make new hashes of the words for them.
 WIDE = {"fp1": 0x9E3779B97F4A7C15, "fp2": 0xBF58476D1CE4E5B9, "fp3": 0x94D049BB133111EB}
 MIN_SIMILARITY = 0.8
-#: Edits up to which two lines are compared in turn, then up to as many as they may have. Each step costs in proportion.
-FEW_EDITS = (12, 24, 48, 96, 200, 500, 1000)
 #: Shorter lines (headings, list marks) are alike by chance, so only equal ones are repeated.
 MIN_WORDS = 4
 #: Text whose lines are fingerprinted at once, and pairs compared at once; both bound a task's memory.
 BYTES_AT_ONCE = 1 << 20
 PAIRS_AT_ONCE = 1 << 20
+#: Bytes of line pairs whose edits are counted together.
+TEXT_COMPARED = 4 << 20
 #: A bucket of up to so many lines is settled by its first pairs, which are all it has.
 SMALL_BUCKET = 5
 
@@ -321,23 +322,25 @@ def other_close_lines(buckets: DataFrame, max_bits: int = SIMILAR_BITS, details:
     return dealt.mapInArrow(partial(_pairs_between_groups, max_bits, min_similarity), "a long, b long").distinct()
 
 
+def _similar_pairs(min_similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs ``(a, b)`` whose lines ``(x, y)`` are similar. Short batches are compared together."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+        if held and (batch is None or sum(b.nbytes for b in held) > TEXT_COMPARED):
+            a, b, x, y = (column.combine_chunks() for column in pa.Table.from_batches(held).columns)
+            held = []
+            longest = np.maximum(pc.utf8_length(x).to_numpy(), pc.utf8_length(y).to_numpy())
+            near = pa.array(within_edits(x, y, np.floor(longest * (1 - min_similarity) + 1e-9).astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([a.filter(near), b.filter(near)], ["a", "b"])
+
+
 def _similar(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose normalised lines have the edit similarity asked for."""
     texts = words.withColumnRenamed("line", "a").withColumnRenamed("words", "x"), words.withColumnRenamed("line", "b").withColumnRenamed("words", "y")
-    longest = F.greatest(F.length("x"), F.length("y"))
-    edits = F.floor(longest * F.lit(1 - min_similarity) + 1e-9).cast("int")
-    both = pairs.join(texts[0], "a").join(texts[1], "b").withColumn("edits", edits)
-    within = F.expr("levenshtein(x, y, edits)") >= 0
-    for few in reversed(FEW_EDITS):
-        within = F.when((F.col("edits") >= few) & (F.levenshtein("x", "y", few) >= 0), True).otherwise(within)
-    # Most pairs differ in some words at the same places. Replacing those whole
-    # takes at least as many edits as there are, so few enough settle the pair.
-    words_of = F.split("x", " "), F.split("y", " ")
-    replaced = F.zip_with(*words_of, lambda v, w: F.when(v == w, 0).otherwise(F.greatest(F.length(v), F.length(w))))
-    at_most = F.aggregate(replaced, F.lit(0), lambda total, n: total + n)
-    within = F.when((F.size(words_of[0]) == F.size(words_of[1])) & (at_most <= F.col("edits")), True).otherwise(within)
-    near = (F.abs(F.length("x") - F.length("y")) <= F.col("edits")) & within
-    return both.where(near).select("a", "b")
+    both = pairs.join(texts[0], "a").join(texts[1], "b").select("a", "b", "x", "y")
+    return both.mapInArrow(partial(_similar_pairs, min_similarity), "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
