@@ -25,7 +25,8 @@ from logframe.llm.range_coder import decode_blocks, encode_blocks
 
 #: Token ids in a segment, about; a longer document makes a longer one.
 SEGMENT = 4_000_000
-BYTES_AT_ONCE = 16 << 20
+#: Text encoded at once. A tokenizer's results take some forty times the memory of new words.
+BYTES_AT_ONCE = 2 << 20
 #: Words whose ids a task remembers.
 WORDS_KEPT = 500_000
 
