@@ -10,7 +10,7 @@ edit similarity asked for are linked, and one occurrence of each connected group
 of lines stays.
 
 A large family of variants of one line would give all its pairs. Each line is
-therefore first paired with a few others of its bucket, which connects such a
+therefore first paired with the next one of its bucket, which connects such a
 family, and then with every line of the bucket that is not in its group yet.
 Lines of one language agree on many blocks of its frequent words. In the second
 step four times as many bits and the lengths of lines tell those apart.
@@ -60,8 +60,6 @@ BYTES_AT_ONCE = 1 << 20
 PAIRS_AT_ONCE = 1 << 20
 #: Bytes of line pairs whose edits are counted together.
 TEXT_COMPARED = 4 << 20
-#: A bucket of up to so many lines is settled by its first pairs, which are all it has.
-SMALL_BUCKET = 5
 
 #: Into how many sets a line's words may be dealt: powers of two and the numbers midway between them.
 _DEALS = np.array(sorted({base << i for base in (2, 3) for i in range(24)}))
@@ -241,26 +239,23 @@ def _close_pairs(line: np.ndarray, fp: np.ndarray, rows: np.ndarray, others: np.
 
 
 def _first_pairs(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Close pairs of lines that stand 1, 2, 3, 4, 8, 16 and so on apart in their bucket,
-    then the lines of larger buckets, whose other pairs are still to be looked at.
+    """Close pairs of neighbours in a bucket, then the lines of buckets of three and
+    more, whose other pairs are still to be looked at.
 
-    Lines stand in the order of their fingerprints. A large family gives pairs
-    in proportion to its size times the logarithm of it.
+    Lines stand in the order of their fingerprints, which is the same in every
+    bucket. Most lines of a large family thus have the same neighbours in all the
+    buckets they share, and the family gives few more pairs than it has lines.
     """
     columns = _bucket_columns(batches, "bucket", "fp", "line")
     if columns is None:
         return
     bucket, line, fp = columns
+    rows = np.flatnonzero(bucket[1:] == bucket[:-1])
+    pairs = _close_pairs(line, fp, rows, rows + 1, max_bits)
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(pairs), pa.int64()), *pairs.columns], ["bucket", "a", "b"])
     ends = np.append(np.flatnonzero(np.diff(bucket)) + 1, len(bucket))
     sizes = np.diff(ends, prepend=0)
-    left = np.repeat(ends, sizes) - np.arange(len(bucket))
-    rows, apart = np.flatnonzero(left > 1), 1
-    while len(rows):
-        pairs = _close_pairs(line, fp, rows, rows + apart, max_bits)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(pairs), pa.int64()), *pairs.columns], ["bucket", "a", "b"])
-        apart = apart + 1 if apart < SMALL_BUCKET - 1 else 2 * apart
-        rows = rows[left[rows] > apart]
-    large = np.repeat(sizes > SMALL_BUCKET, sizes)
+    large = np.repeat(sizes > 2, sizes)
     yield pa.RecordBatch.from_arrays([pa.array(column[large]) for column in columns], ["bucket", "a", "b"])
 
 

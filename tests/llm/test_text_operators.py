@@ -129,6 +129,12 @@ def test_two_steps_of_pairing_connect_all_close_fingerprints(spark):
     assert lines.other_close_lines(one_group, 3).count() == 0
 
 
+def test_a_large_family_of_lines_gives_few_first_pairs(spark):
+    rows = spark.createDataFrame([(i, i, [1, 2, 3]) for i in range(500)], "line long, fp long, blocks array<long>")
+    pairs, _ = lines.first_close_lines(rows)
+    assert {tuple(r) for r in pairs.collect()} == {(i, i + 1) for i in range(499)}
+
+
 def test_lines_that_share_frequent_words_are_told_apart(spark):
     rng = random.Random(8)
     # Made-up lines: a few frequent words in each, the rest rare ones.
