@@ -117,14 +117,15 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> tuple[list[bytes], list[i
     zeros, which the reader drops.
     """
     blocks = -(-len(ids) // BLOCK)
-    table = np.zeros(blocks * BLOCK, np.int64)
+    table = np.zeros(blocks * BLOCK, "<u4")
     table[: len(ids)] = ids
     table = table.reshape(blocks, BLOCK)
-    sums = [zlib.crc32(row.tobytes()) for row in table.astype("<u4")]
+    sums = [zlib.crc32(row.tobytes()) for row in table]
     mix = _Mix(blocks, vocabulary)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
     words, used = np.zeros((blocks, BLOCK + 2), "<u4"), np.zeros(blocks, np.int64)
     for column in np.ascontiguousarray(table.T):
+        column = column.astype(np.int64)
         mix.predict()
         start, share = mix.interval(column)
         size //= mix.total.astype(np.uint64)
@@ -146,7 +147,7 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> tuple[list[bytes], list[i
 def decode_blocks(coded: list[bytes], sums: list[int], n_ids: int, vocabulary: int) -> np.ndarray:
     """The ids of blocks coded by :func:`encode_blocks`; raises :class:`DamagedBlock` if a checksum fails."""
     blocks = len(coded)
-    words = np.zeros((blocks, max(map(len, coded), default=0) // 4 + 2), np.uint64)
+    words = np.zeros((blocks, max(map(len, coded), default=0) // 4 + 2), "<u4")
     for row, block in zip(words, coded, strict=True):
         row[: len(block) // 4] = np.frombuffer(block[: len(block) // 4 * 4], "<u4")
     mix = _Mix(blocks, vocabulary)
@@ -154,12 +155,12 @@ def decode_blocks(coded: list[bytes], sums: list[int], n_ids: int, vocabulary: i
     used = np.full(blocks, 2)
     for i in range(2):
         code = code << _WORD | words[:, i]
-    table = np.zeros((BLOCK, blocks), np.int64)
-    for column in table:
+    table = np.zeros((BLOCK, blocks), "<u4")
+    for row in table:
         mix.predict()
         size //= mix.total.astype(np.uint64)
         value = np.minimum((code - low) // size, (mix.total - 1).astype(np.uint64)).astype(np.int64)
-        column[:] = mix.find(value)
+        row[:] = column = mix.find(value)
         start, share = mix.interval(column)
         low += size * start.astype(np.uint64)
         size *= share.astype(np.uint64)
@@ -169,7 +170,7 @@ def decode_blocks(coded: list[bytes], sums: list[int], n_ids: int, vocabulary: i
         low[out] <<= _WORD
         size[out] <<= _WORD
         mix.learn(column)
-    ids = np.ascontiguousarray(table.T).astype("<u4")
+    ids = np.ascontiguousarray(table.T)
     for number, (row, wanted) in enumerate(zip(ids, sums, strict=True)):
         if zlib.crc32(row.tobytes()) != wanted:
             raise DamagedBlock(f"block {number} of {blocks}")

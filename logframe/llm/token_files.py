@@ -8,6 +8,7 @@ other, so any task can pick up any of them.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -37,6 +38,8 @@ class WordEncoder:
     """A tokenizer that never joins characters across white space, with its words remembered."""
 
     def __init__(self, definition: str, end_id: int):
+        # Spark runs a task on every core; threads of the tokenizer's own would only take more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

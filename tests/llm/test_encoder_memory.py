@@ -28,3 +28,21 @@ print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
 def test_encoding_new_words_takes_little_memory():
     done = subprocess.run([sys.executable, "-c", _ENCODE], capture_output=True, text=True, check=True, cwd=Path(logframe.__file__).parents[1])
     assert int(done.stdout) < 550
+
+
+_CODE = """
+import resource
+import numpy as np
+from logframe.llm.range_coder import decode_blocks, encode_blocks
+
+ids = np.random.default_rng(1).integers(0, 49_000, 4_000_000).astype("<u4")
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+blocks, sums = encode_blocks(ids, 49_000)
+assert (decode_blocks(blocks, sums, len(ids), 49_000) == ids).all()
+print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+
+
+def test_coding_a_segment_takes_little_memory():
+    done = subprocess.run([sys.executable, "-c", _CODE], capture_output=True, text=True, check=True, cwd=Path(logframe.__file__).parents[1])
+    assert int(done.stdout) < 90
